@@ -1,0 +1,22 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after a bounded count proves it small; otherwise
+the plain DataFrame is returned and Spark plans a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have and still be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    return F.broadcast(df) if row_count_at_most(df, limit) else df
