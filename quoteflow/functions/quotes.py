@@ -12,7 +12,12 @@ from quoteflow.functions.timefmt import format_quote_time, parse_quote_time, tru
 from quoteflow.schemas import CONFORMED_FIELDS, QUOTE_FIELDS, RECORD_KEY
 
 _PARSED = "_quote"
-_ZERO = {"double": F.lit(0.0), "bigint": F.lit(0).cast("bigint"), "boolean": F.lit(False)}
+_ZERO_VALUES = {"double": 0.0, "bigint": 0, "boolean": False, "string": ""}
+
+
+def _zero(sql_type: str) -> Column:
+    """The zero value of a type: 0, 0.0, false or ""."""
+    return F.lit(_ZERO_VALUES[sql_type]).cast(sql_type)
 
 # Reject reasons, in the order they are tested.
 NOT_JSON, NO_SYMBOL, BAD_TIMESTAMP, BAD_FIELD = "not_json", "no_symbol", "bad_timestamp", "bad_field"
@@ -63,8 +68,8 @@ def classify_quote_messages(records: DataFrame, compat: bool = False,
             out_fields.append(F.col("_ts").alias(n))
             continue
         v = jf.value(_field(n), t)
-        if compat and t in _ZERO:
-            v = F.coalesce(v, _ZERO[t])
+        if compat and t in ("double", "bigint", "boolean"):
+            v = F.coalesce(v, _zero(t))
         out_fields.append(v.alias(n))
     base = [c for c in records.columns]
     return withk.select(*base, reason.alias("reason"), *out_fields)
@@ -99,8 +104,7 @@ def conform_vendor_quotes(vendor: DataFrame, compat: bool = False,
     for n, t in CONFORMED_FIELDS:
         v = F.col(n) if n in have else F.lit(None).cast(t)
         if compat:
-            zero = F.lit("") if t == "string" else _ZERO[t]
-            v = F.coalesce(v, zero)
+            v = F.coalesce(v, _zero(t))
         cols.append(v.cast(t).alias(n))
     cols.extend(F.col(c) for c in (carry or []))
     return vendor.select(*cols)

@@ -136,9 +136,10 @@ def list_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     rule_type = (F.when(present(tk), tv).when(present(rk), rv)
                  .otherwise(F.lit(0).cast("bigint")))
     account = field("accountNumber", "string", False)
+    listed_type = F.when(obj, rule_type).cast("int")
     if compat:
         account = F.lit("")
-        rule_type = F.lit(0)
+        listed_type = F.lit(0)
     return parsed.select(
         "rule_number",
         account.alias("accountNumber"),
@@ -147,7 +148,7 @@ def list_rules(store: DataFrame, compat: bool = False) -> DataFrame:
         field("buyPrice", "double", True).alias("buyPrice"),
         field("sellQuantity", "bigint", True).alias("sellQuantity"),
         field("buyQuantity", "bigint", True).alias("buyQuantity"),
-        F.when(obj, rule_type).cast("int").alias("tradeType"),
+        listed_type.alias("tradeType"),
     ).orderBy(F.col("rule_number").desc())
 
 
