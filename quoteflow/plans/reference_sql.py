@@ -104,16 +104,16 @@ WINDOWS_CTE = """wins AS (
 ),
 stats AS (
     SELECT batch_id, symbol, start, start + INTERVAL 3 SECOND AS "end",
-           avg(bid) AS avgBid, min(bid) AS minBid, max(bid) AS maxBid, count(bid) AS bidCount,
-           avg(ask) AS avgAsk, min(ask) AS minAsk, max(ask) AS maxAsk, count(ask) AS askCount
+           favg(bid) AS avgBid, min(bid) AS minBid, max(bid) AS maxBid, count(bid) AS bidCount,
+           favg(ask) AS avgAsk, min(ask) AS minAsk, max(ask) AS maxAsk, count(ask) AS askCount
     FROM wins GROUP BY batch_id, symbol, start
 )"""
 
 
 def _averages_cte(compat: bool) -> str:
-    bid = "avg(avgAsk)" if compat else "avg(avgBid)"
+    bid = "favg(avgAsk)" if compat else "favg(avgBid)"
     return f"""avgs AS (
-    SELECT batch_id, symbol, {bid} AS avgBidPrice, avg(avgAsk) AS avgAskPrice
+    SELECT batch_id, symbol, {bid} AS avgBidPrice, favg(avgAsk) AS avgAskPrice
     FROM stats GROUP BY batch_id, symbol
 )"""
 
