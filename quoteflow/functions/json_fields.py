@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -71,3 +71,15 @@ def value(v: Column, sql_type: str) -> Column:
     """Typed value of a VARIANT field; null for absent, JSON null or wrong kind."""
     target = "string" if sql_type == "timestamp" else sql_type
     return F.try_variant_get(v, "$", target)
+
+
+def with_parsed(df: DataFrame, text: Column, names: Iterable[str], alias: str) -> DataFrame:
+    """Add the parsed object of ``text`` as column ``alias``, parsed once per row.
+
+    Filters on fields derived from the parsed value (such as a reject
+    reason) would otherwise be pushed below the projection by the optimizer,
+    inlining the JSON parse once per referenced field. Producing the value
+    through a one-element generator keeps every filter that reads it above
+    the parse.
+    """
+    return df.select("*", F.explode(F.array(read_object(text, names))).alias(alias))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions import json_fields as jf
 from quoteflow.functions.timefmt import format_quote_time, parse_quote_time, truncate_to_second
 from quoteflow.schemas import CONFORMED_FIELDS, QUOTE_FIELDS, RECORD_KEY
+from quoteflow.sizing import spread_for_cpu
 
 _PARSED = "_quote"
 _ZERO_VALUES = {"double": 0.0, "bigint": 0, "boolean": False, "string": ""}
@@ -42,7 +43,7 @@ def classify_quote_messages(records: DataFrame, compat: bool = False,
     by default all 45 are produced. Input columns are kept.
     """
     names = [n for n, _ in QUOTE_FIELDS]
-    parsed = records.withColumn(_PARSED, jf.read_object(F.col("msg_value"), names))
+    parsed = jf.with_parsed(spread_for_cpu(records), F.col("msg_value"), names, _PARSED)
     kinds = {n: jf.kind(_field(n)) for n in names}
     ts_text = jf.value(_field("quoteTimeStamp"), "string")
     ts = parse_quote_time(ts_text)

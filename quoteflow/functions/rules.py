@@ -55,7 +55,7 @@ def classify_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     stored through the rule service read as BUY.
     """
     names = [n for n, _ in _PAYLOAD_FIELDS]
-    parsed = store.withColumn(_PARSED, jf.read_object(F.col("payload"), names))
+    parsed = jf.with_parsed(store, F.col("payload"), names, _PARSED)
     checked = [n for n, _ in _PAYLOAD_FIELDS if not (compat and n == "ruleType")]
     fits = {}
     vals = {}
@@ -110,7 +110,7 @@ def list_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     original rule service returned them.
     """
     names = [n for n, _ in _PAYLOAD_FIELDS]
-    parsed = store.withColumn(_PARSED, jf.read_object(F.col("payload"), names))
+    parsed = jf.with_parsed(store, F.col("payload"), names, _PARSED)
     obj = jf.is_json_object(F.col(_PARSED))
 
     def field(n: str, t: str, absent_zero: bool) -> Column:

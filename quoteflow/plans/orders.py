@@ -199,11 +199,18 @@ def run_order_replay(records: DataFrame, store: DataFrame, out_dir: str,
     events = staged.filter(F.col("reason").isNull())
     rules = parse_rules(store)
     fired = P.with_order_message(P.orders(events, rules, by_stored_at=True))
-    (fired.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(paths["orders"]))
+    write_by_batch(fired, paths["orders"])
     return paths
 
 
+def write_by_batch(df: DataFrame, path: str) -> None:
+    """Write rows partitioned by batch_id, replacing exactly the batches
+    present (dynamic partition overwrite). Rows are clustered by batch first
+    so each batch folder receives one file rather than one per task."""
+    (df.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ORDER_SINK_SCHEMA).parquet(path).select(*ORDER_COLUMNS)
 

@@ -25,10 +25,11 @@ def quote_events(records: DataFrame, topics: str = DEFAULT_TOPICS, compat: bool
 
     Records are parsed first and de-duplicated after, so the shuffle that
     removes landed copies moves only the narrow parsed columns, not the
-    message text.
+    message text. Copies of a record are identical in every column, so a
+    distinct over the narrow row removes them (a hash aggregation).
     """
     q = parse_quotes(select_topics(records, topics), compat=compat, keep=EVENT_FIELDS)
-    q = q.dropDuplicates(RECORD_KEY)
+    q = q.distinct()
     return assign_batches(q, interval_seconds=interval_seconds)
 
 
@@ -41,7 +42,7 @@ def classified_events(records: DataFrame, topics: str = DEFAULT_TOPICS,
     c = c.select(*RECORD_KEY, "arrival_ts",
                  F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value"),
                  "reason", *EVENT_FIELDS)
-    c = c.dropDuplicates(RECORD_KEY)
+    c = c.distinct()
     return assign_batches(c, interval_seconds=interval_seconds)
 
 

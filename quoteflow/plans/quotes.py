@@ -29,7 +29,7 @@ def quote_source(spark: SparkSession, data_dir: str, topics: str = DEFAULT_TOPIC
 def _valid(spark: SparkSession, data_dir: str, compat: bool = False,
            keep: list[str] | None = None) -> DataFrame:
     q = parse_quotes(_records(spark, data_dir), compat=compat, keep=keep)
-    return q.dropDuplicates(RECORD_KEY)
+    return q.distinct()
 
 
 def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def quote_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per top-level JSON key of valid quote messages: how many carry it and
     how many hold JSON null there. Exposes drift such as misspelled keys."""
     c = classify_quote_messages(_records(spark, data_dir), keep=[])
-    valid = c.filter(F.col("reason").isNull()).select(*RECORD_KEY, "msg_value").dropDuplicates(RECORD_KEY)
+    valid = c.filter(F.col("reason").isNull()).select(*RECORD_KEY, "msg_value").distinct()
     kv = valid.select(F.from_json(F.col("msg_value"), "MAP<STRING, STRING>").alias("m"))
     pairs = kv.select(F.explode("m").alias("key_name", "v"))
     return pairs.groupBy("key_name").agg(

@@ -20,3 +20,21 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than the session
+    has cores, before CPU-heavy per-row work such as JSON parsing.
+
+    A small table stored as one Parquet row group is read by a single task;
+    spreading it lets every core parse. A large input already has many
+    splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df

@@ -33,8 +33,9 @@ def select_topics(records: DataFrame, topics: str = DEFAULT_TOPICS) -> DataFrame
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record key; copies of a record are identical in every column."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record key. Copies of a record are identical in every
+    column, so a distinct over the row removes them (a hash aggregation)."""
+    return records.distinct()
 
 
 def quote_source(records: DataFrame, topics: str = DEFAULT_TOPICS) -> DataFrame:

@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.plans.orders import write_by_batch
 from quoteflow.plans.pipeline import classified_events
 from quoteflow.schemas import RECORD_KEY
 from quoteflow.sources.topics import DEFAULT_TOPICS
@@ -91,7 +92,7 @@ class ArrivalBatchWriter:
         if earlier is not None:
             seen = _of_batches(earlier.filter(F.col("epoch_id") < epoch_id), ids, fresh)
             fresh = fresh.join(seen.select(*RECORD_KEY, "batch_id"), [*RECORD_KEY, "batch_id"], "left_anti")
-        (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
+        (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).repartition("batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch_id", "batch_id").parquet(self.staged_path))
         staged = spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
@@ -107,9 +108,7 @@ class ArrivalBatchWriter:
             self.on_staged(epoch_id)
         valid = staged.filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
         quotes = _of_batches(valid, touched, mine)
-        out = self.compute(spark, quotes)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.output_path))
+        write_by_batch(self.compute(spark, quotes), self.output_path)
 
 
 # Up to this many batch ids are listed in the filter, so the scan of the

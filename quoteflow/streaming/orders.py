@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.orders import encode_order
 from quoteflow.functions.rules import parse_rules
 from quoteflow.plans import pipeline as P
-from quoteflow.plans.orders import ORDER_SINK_SCHEMA
+from quoteflow.plans.orders import ORDER_SINK_SCHEMA, write_by_batch
 from quoteflow.schemas import ORDER_COLUMNS, RULE_STORE
 from quoteflow.sources.topics import DEFAULT_TOPICS
 from quoteflow.storage import run_dir
@@ -92,8 +92,7 @@ def processing_time_writer(rule_paths: list[str], out_dir: str, topics: str = DE
             return
         rules = parse_rules(read_rules(spark, rule_paths))
         fired = P.orders(events, rules).withColumn("order_json", encode_order())
-        (fired.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out_dir}/output"))
+        write_by_batch(fired, f"{out_dir}/output")
     return write
 
 
