@@ -54,9 +54,19 @@ def micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message texts a producer sent more than once under different offsets."""
+    """Message texts a producer sent more than once under different offsets.
+
+    Grouping by the full text would shuffle every message. Instead, records
+    are first counted per (topic, 64-bit hash of the text), which shuffles
+    only hashes and keys; only texts whose hash repeats are then grouped by
+    their exact text, so hash collisions cannot merge different texts.
+    """
     recs = distinct_records(_records(spark, data_dir)).filter(F.col("msg_value").isNotNull())
-    g = recs.groupBy("topic", "msg_value").agg(
+    hashed = recs.select("topic", F.xxhash64("msg_value").alias("_h"), *RECORD_KEY[1:])
+    repeated = (hashed.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select("topic", "_h"))
+    candidates = recs.withColumn("_h", F.xxhash64("msg_value")).join(repeated, ["topic", "_h"], "left_semi")
+    g = candidates.groupBy("topic", "msg_value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"))

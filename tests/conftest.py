@@ -3,23 +3,20 @@ import sys
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
+
 @pytest.fixture(scope="session")
 def spark():
+    from quoteflow import session
     work = tempfile.mkdtemp(prefix="quoteflow-tests-")
-    s = (SparkSession.builder.master("local[*]")
-         .appName("quoteflow-tests")
+    s = (session.builder("quoteflow-tests", master="local[*]", checkpoint_dir=f"{work}/checkpoints")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
-         .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.sql.adaptive.enabled", "true")
-         .config("spark.checkpoint.dir", f"{work}/checkpoints")
          .config("spark.driver.memory", "8g")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
