@@ -44,36 +44,35 @@ def classify_quote_messages(records: DataFrame, compat: bool = False,
     """
     names = [n for n, _ in QUOTE_FIELDS]
     parsed = jf.with_parsed(spread_for_cpu(records), F.col("msg_value"), names, _PARSED)
-    kinds = {n: jf.kind(_field(n)) for n in names}
-    ts_text = jf.value(_field("quoteTimeStamp"), "string")
-    ts = parse_quote_time(ts_text)
-    withk = parsed.select("*", *[kinds[n].alias(f"_k_{n}") for n in names],
-                          ts.alias("_ts"))
 
     def k(n: str) -> Column:
-        return F.col(f"_k_{n}")
+        return jf.kind(_field(n))
 
+    # The reason is one expression over the parsed struct; no per-field alias
+    # columns are introduced, which keeps the optimizer's constraint
+    # inference linear in the number of fields.
+    ts = parse_quote_time(jf.value(_field("quoteTimeStamp"), "string"))
     others = [jf.kind_fits(k(n), t) for n, t in QUOTE_FIELDS
               if n not in ("symbol", "quoteTimeStamp")]
     fields_ok = reduce(lambda a, b: a & b, others)
     reason = (F.when(~jf.is_json_object(F.col(_PARSED)) | F.col("msg_value").isNull(), F.lit(NOT_JSON))
               .when(k("symbol").isNull() | (k("symbol") != "STRING"), F.lit(NO_SYMBOL))
-              .when(k("quoteTimeStamp").isNull() | (k("quoteTimeStamp") != "STRING")
-                    | F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
+              .when(k("quoteTimeStamp").isNull() | (k("quoteTimeStamp") != "STRING") | ts.isNull(),
+                    F.lit(BAD_TIMESTAMP))
               .when(~fields_ok, F.lit(BAD_FIELD)))
 
     wanted = [(n, t) for n, t in QUOTE_FIELDS if keep is None or n in keep]
     out_fields = []
     for n, t in wanted:
         if n == "quoteTimeStamp":
-            out_fields.append(F.col("_ts").alias(n))
+            out_fields.append(ts.alias(n))
             continue
         v = jf.value(_field(n), t)
         if compat and t in ("double", "bigint", "boolean"):
             v = F.coalesce(v, _zero(t))
         out_fields.append(v.alias(n))
     base = [c for c in records.columns]
-    return withk.select(*base, reason.alias("reason"), *out_fields)
+    return parsed.select(*base, reason.alias("reason"), *out_fields)
 
 
 def parse_quotes(records: DataFrame, compat: bool = False,
