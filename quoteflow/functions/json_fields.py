@@ -67,6 +67,30 @@ def kind_fits(k: Column, sql_type: str) -> Column:
     return empty | ok
 
 
+# The first four letters of the kind names a field of each type accepts.
+# VOID (JSON null) and an absent key fit every type.
+_ACCEPTED_PREFIXES = {
+    "string": ("VOID", "STRI"),
+    "timestamp": ("VOID", "STRI"),
+    "double": ("VOID", "BIGI", "DOUB", "DECI"),
+    "bigint": ("VOID", "BIGI"),
+    "int": ("VOID", "BIGI"),
+    "boolean": ("VOID", "BOOL"),
+}
+
+
+def fits_sql(struct: str, name: str, sql_type: str) -> str:
+    """SQL text of :func:`kind_fits` for field ``name`` of the parsed struct
+    column ``struct``; one kind lookup per field."""
+    accepted = ", ".join(f"'{p}'" for p in _ACCEPTED_PREFIXES[sql_type])
+    return f"left(coalesce(schema_of_variant(`{struct}`.`{name}`), 'VOID'), 4) IN ({accepted})"
+
+
+def all_fit(struct: str, fields: Iterable[tuple[str, str]]) -> Column:
+    """True when every listed field of the parsed struct holds a value of its kind."""
+    return F.expr(" AND ".join(fits_sql(struct, n, t) for n, t in fields))
+
+
 def value(v: Column, sql_type: str) -> Column:
     """Typed value of a VARIANT field; null for absent, JSON null or wrong kind."""
     target = "string" if sql_type == "timestamp" else sql_type

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +50,8 @@ def classify_quote_messages(records: DataFrame, compat: bool = False,
     # columns are introduced, which keeps the optimizer's constraint
     # inference linear in the number of fields.
     ts = parse_quote_time(jf.value(_field("quoteTimeStamp"), "string"))
-    others = [jf.kind_fits(k(n), t) for n, t in QUOTE_FIELDS
-              if n not in ("symbol", "quoteTimeStamp")]
-    fields_ok = reduce(lambda a, b: a & b, others)
+    fields_ok = jf.all_fit(_PARSED, [(n, t) for n, t in QUOTE_FIELDS
+                                     if n not in ("symbol", "quoteTimeStamp")])
     reason = (F.when(~jf.is_json_object(F.col(_PARSED)) | F.col("msg_value").isNull(), F.lit(NOT_JSON))
               .when(k("symbol").isNull() | (k("symbol") != "STRING"), F.lit(NO_SYMBOL))
               .when(k("quoteTimeStamp").isNull() | (k("quoteTimeStamp") != "STRING") | ts.isNull(),

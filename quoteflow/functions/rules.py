@@ -34,13 +34,6 @@ def _field(name: str) -> Column:
     return F.col(_PARSED).getField(name)
 
 
-def _typed(name: str, sql_type: str) -> tuple[Column, Column]:
-    """(kind fits, value) of one payload field."""
-    v = _field(name)
-    k = jf.kind(v)
-    return jf.kind_fits(k, sql_type), jf.value(v, sql_type)
-
-
 def classify_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     """Attach ``reason`` (null for a valid rule) and the typed rule fields.
 
@@ -57,14 +50,9 @@ def classify_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     names = [n for n, _ in _PAYLOAD_FIELDS]
     parsed = jf.with_parsed(store, F.col("payload"), names, _PARSED)
     checked = [n for n, _ in _PAYLOAD_FIELDS if not (compat and n == "ruleType")]
-    fits = {}
-    vals = {}
-    for n, t in _PAYLOAD_FIELDS:
-        fits[n], vals[n] = _typed(n, t)
+    vals = {n: jf.value(_field(n), t) for n, t in _PAYLOAD_FIELDS}
     sym_kind = jf.kind(_field("symbol"))
-    fields_ok = None
-    for n in checked:
-        fields_ok = fits[n] if fields_ok is None else fields_ok & fits[n]
+    fields_ok = jf.all_fit(_PARSED, [(n, t) for n, t in _PAYLOAD_FIELDS if n in checked])
     if compat:
         rule_type = F.coalesce(vals["tradeType"], F.lit(0).cast("bigint"))
     else:
