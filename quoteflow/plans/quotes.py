@@ -135,7 +135,12 @@ def archive_records(records: DataFrame, path: str, topics: str = DEFAULT_TOPICS)
         *RECORD_KEY, "msg_key", "msg_value", "arrival_ts", utc_date(F.col("arrival_ts")).alias("arrival_date"))
     existing = read_archive(spark, path, must_exist=False)
     if existing is not None:
-        new = new.join(existing.select(*RECORD_KEY, "arrival_date"), [*RECORD_KEY, "arrival_date"], "left_anti")
+        # Only the archive partitions of the incoming arrival dates are read.
+        dates = [r[0] for r in new.select("arrival_date").distinct().collect()]
+        if not dates:
+            return
+        seen = existing.filter(F.col("arrival_date").isin(dates)).select(*RECORD_KEY, "arrival_date")
+        new = new.join(seen, [*RECORD_KEY, "arrival_date"], "left_anti")
     new.write.mode("append").partitionBy("arrival_date").parquet(path)
 
 
