@@ -268,3 +268,37 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
            .join(order_counts, "batch_id", "left"))
     return out.select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for c in ("records", "valid_quotes", "symbols", "windows", "orders")])
+
+
+def publish_orders(orders_df: DataFrame, path: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> None:
+    """Publish orders as unkeyed JSON messages to the order topic
+    (``fmt="kafka"`` with broker options) or an order folder."""
+    msgs = orders_df.select(F.lit(None).cast("string").alias("key"), encode_order().alias("value"))
+    w = msgs.write.options(**(options or {}))
+    if fmt == "kafka":
+        w.format("kafka").save()
+    else:
+        w.mode("append").format(fmt).save(path)
+
+
+def order_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the orders as unkeyed messages and read the messages back."""
+    path = run_dir(spark, "orders")
+    publish_orders(trade_orders(spark, data_dir), path)
+    back = spark.read.schema("key STRING, value STRING").parquet(path)
+    return back.select(F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
+
+
+def quote_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four quote fields the order logic reads, per distinct valid quote,
+    with its arrival batch."""
+    return _events(spark, data_dir).select(*RECORD_KEY, "batch_id", "symbol", "bid", "ask", "quoteTimeStamp")
+
+
+def window_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window statistics with the window flattened to its start and end first
+    and the symbol last, the layout the engine prints."""
+    w = stats(_events(spark, data_dir), keys=("batch_id",))
+    return w.select("batch_id", "start", "end", "avgBid", "minBid", "maxBid", "bidCount",
+                    "avgAsk", "minAsk", "maxAsk", "askCount", "symbol")

@@ -340,7 +340,20 @@ QUOTE_FIELD_COVERAGE_SQL = _with(SOURCE_CTE, CLASSIFIED_CTE) + """SELECT key AS
 FROM (SELECT msg_value, unnest(json_keys(msg_value)) AS key FROM cls WHERE reason IS NULL)
 GROUP BY key"""
 
+QUOTE_EVENTS_SQL = (_with(SOURCE_CTE, CLASSIFIED_CTE, _valid_cte(False)) +
+                    f"SELECT topic, topic_partition, msg_offset, {_BATCH} AS batch_id, symbol, bid, ask, "
+                    "quoteTimeStamp FROM valid")
+
+WINDOW_FLATTEN_SQL = (_with(SOURCE_CTE, CLASSIFIED_CTE, _valid_cte(False), EVENTS_CTE, WINDOWS_CTE) +
+                      'SELECT batch_id, start, "end", avgBid, minBid, maxBid, bidCount, avgAsk, minAsk, maxAsk, '
+                      "askCount, symbol FROM stats")
+
+RULE_APPEND_SQL = ("SELECT request_id, CAST(ruleNumber AS VARCHAR) AS ruleNumber FROM (" + RULE_SUBMIT_SQL + ")")
+
 BY_QUERY: dict[str, str] = {
+    "quote_events": QUOTE_EVENTS_SQL,
+    "window_flatten": WINDOW_FLATTEN_SQL,
+    "rule_append": RULE_APPEND_SQL,
     "quote_source": QUOTE_SOURCE_SQL,
     "quote_parse": QUOTE_PARSE_SQL,
     "quote_parse_compat": QUOTE_PARSE_COMPAT_SQL,

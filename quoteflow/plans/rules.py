@@ -170,3 +170,15 @@ def rules_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("tradeType") == BUY, 1)).alias("buy_rules"),
         F.count(F.when(F.col("tradeType") == SELL, 1)).alias("sell_rules"),
         F.countDistinct("symbol").alias("symbols"))
+
+
+REPLY_SCHEMA = "request_id BIGINT, ruleNumber STRING"
+
+
+def rule_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the landed submissions to the rule table and return the reply to
+    each stored request: its new rule number as text."""
+    out = run_dir(spark, "rule-append")
+    submit_rules(tables.rule_requests(spark, data_dir), tables.rule_store(spark, data_dir),
+                 f"{out}/rules", replies_path=f"{out}/replies")
+    return spark.read.schema(REPLY_SCHEMA).parquet(f"{out}/replies")

@@ -137,3 +137,12 @@ def repeat_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("fetches"),
         F.sort_array(F.collect_list("fetch_id")).alias("fetch_ids"))
     return g.filter(F.col("fetches") >= 2)
+
+
+def quote_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the watchlist's quote messages unkeyed to a quote topic folder
+    and read the topic records back (offset = fetch id, arrival = fetch time)."""
+    out = run_dir(spark, "quote-publish")
+    msgs = ingest(tables.vendor_quotes(spark, data_dir), tables.watchlist(spark, data_dir))
+    publish_quotes(msgs, f"{out}/topic")
+    return spark.read.schema(QUOTE_MESSAGES).parquet(f"{out}/topic")
