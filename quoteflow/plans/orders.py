@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.orders import decode_order, encode_order
-from quoteflow.functions.quotes import parse_quotes
+from quoteflow.functions.orders import encode_order
 from quoteflow.functions.rules import BUY, SELL, classify_rules, parse_rules
 from quoteflow.operators.batches import assign_batches, batch_id, running_totals_by_batch
-from quoteflow.operators.rule_join import EXACT, SUFFIX, match_rules, rule_match_keys
+from quoteflow.operators.rule_join import EXACT, match_rules, rule_match_keys
 from quoteflow.operators.windows import average_preview as preview
 from quoteflow.operators.windows import window_stats as stats
 from quoteflow.plans import pipeline as P

@@ -11,7 +11,6 @@ from quoteflow.plans.quotes import archive_records, read_archive
 from quoteflow.plans.rules import (RULE_TABLE_SCHEMA, classify_submissions, read_rule_table,
                                    rule_table_rows, stored_rules, stored_rules_of)
 from quoteflow.plans.vendor import INGEST_COLUMNS, QUOTE_TOPIC, as_topic_records, ingest
-from quoteflow.schemas import QUOTE_MESSAGES, RULE_STORE
 from quoteflow.sources.topics import DEFAULT_TOPICS
 from quoteflow.storage import run_dir
 from quoteflow.streaming.sources import stream_table
