@@ -119,3 +119,24 @@ def test_numbering_is_consecutive_in_order(spark):
     want = {k: n for n, k in enumerate(sorted(rows), start=101)}
     assert len(got) == len(rows)
     assert all(want[(r.t, r.id)] == r.number for r in got)
+
+
+def test_rule_table_append_list_and_fire(spark, scratch):
+    from builders import g1_quotes, records
+    from quoteflow.plans import pipeline as P
+    from quoteflow.plans.rules import read_rule_table
+    from quoteflow.schemas import RULE_STORE
+
+    def req(i, acct, buy):
+        return (i, at(i), "web", (acct, "AAPL", 0.0, buy, 7, 5, 0))
+    reqs = _requests(spark, [req(1, "R1", 60.0), req(2, "R2", 55.0), req(3, "R1", 60.0)])
+    empty = spark.createDataFrame([], RULE_STORE)
+    stored = submit_rules(reqs, empty, f"{scratch}/rules", replies_path=f"{scratch}/replies")
+    assert sorted((r.request_id, r.ruleNumber) for r in stored.collect()) == [(1, 1), (2, 2), (3, 3)]
+    replies = sorted((r.request_id, r.ruleNumber) for r in spark.read.parquet(f"{scratch}/replies").collect())
+    assert replies == [(1, "1"), (2, "2"), (3, "3")]
+    table = read_rule_table(spark, f"{scratch}/rules").select("rule_number", "stored_at", "payload")
+    assert [r.rule_number for r in list_rules(table).collect()] == [3, 2, 1]
+    assert {(r.accountNumber, r.tradeType) for r in list_rules(table, compat=True).collect()} == {("", 0)}
+    fired = P.orders(P.quote_events(records(spark, g1_quotes())), parse_rules(table)).collect()
+    assert sorted((r.rule_number, r.accountNumber) for r in fired) == [(1, "R1"), (3, "R1")]

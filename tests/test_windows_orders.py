@@ -166,3 +166,12 @@ def test_landed_copies_count_once(spark, dup):
         q = q + [q[0]]
     avg = {r.symbol: r.avgBidPrice for r in P.moving_averages(P.quote_events(records(spark, q))).collect()}
     assert avg["AAPL"] == 55
+
+
+def test_every_quote_lies_in_three_windows_on_landed_data(spark, data_root):
+    from quoteflow.sources import tables
+    ev = P.quote_events(tables.quote_messages(spark, f"{data_root}/sf0.001"))
+    bids = ev.filter(F.col("bid").isNotNull()).count()
+    asks = ev.filter(F.col("ask").isNotNull()).count()
+    sums = window_stats(ev).agg(F.sum("bidCount"), F.sum("askCount")).first()
+    assert (sums[0], sums[1]) == (3 * bids, 3 * asks)
