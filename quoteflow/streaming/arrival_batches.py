@@ -7,9 +7,11 @@ handled in ``foreachBatch``:
 1. The records are parsed and classified; copies within the micro-batch and
    records already staged by earlier micro-batches (same key, same arrival
    batch) are removed.
-2. The rest are staged under ``staged/epoch_id=<id>/batch_id=<b>``,
-   overwriting that epoch's folder, together with rejected records under
-   ``quote_rejects/epoch_id=<id>``.
+2. The rest are staged under ``staged/batch_id=<b>/epoch_id=<id>``,
+   overwriting that epoch's folders, together with rejected records under
+   ``quote_rejects/epoch_id=<id>``. Only the folders of the arrival batches
+   a micro-batch touches are ever listed or read, so the cost of a
+   micro-batch does not grow with the stream's history.
 3. If the micro-batch brought new valid quotes, every arrival batch it
    touched is recomputed from all its staged quotes and its output
    partition is overwritten (dynamic partition overwrite).
@@ -70,11 +72,21 @@ class ArrivalBatchWriter:
     def output_path(self) -> str:
         return f"{self.out_dir}/output"
 
-    def _staged(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
-        except Exception:
+    def _staged(self, spark: SparkSession, ids: list[int]) -> DataFrame | None:
+        """Staged rows of the given arrival batches, reading only their folders."""
+        if not ids:
+            return None
+        if len(ids) > _PRUNE_LIMIT:
+            try:
+                root = spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
+            except Exception:
+                return None
+            return root.filter(F.col("batch_id").isin(ids))
+        pattern = f"{self.staged_path}/batch_id={{{','.join(str(i) for i in sorted(ids))}}}"
+        if not _glob_matches(spark, pattern):
             return None
+        return (spark.read.schema(STAGED_SCHEMA).option("basePath", self.staged_path)
+                .parquet(pattern))
 
     def __call__(self, records: DataFrame, epoch_id: int) -> None:
         spark = records.sparkSession
@@ -88,14 +100,14 @@ class ArrivalBatchWriter:
         ids = [r[0] for r in fresh.select("batch_id").distinct().collect()]
         if not ids:
             return
-        earlier = self._staged(spark)
+        earlier = self._staged(spark, ids)
         if earlier is not None:
-            seen = _of_batches(earlier.filter(F.col("epoch_id") < epoch_id), ids, fresh)
-            fresh = fresh.join(seen.select(*RECORD_KEY, "batch_id"), [*RECORD_KEY, "batch_id"], "left_anti")
+            seen = earlier.filter(F.col("epoch_id") < epoch_id).select(*RECORD_KEY, "batch_id")
+            fresh = fresh.join(seen, [*RECORD_KEY, "batch_id"], "left_anti")
         (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).repartition("batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch_id", "batch_id").parquet(self.staged_path))
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
+         .partitionBy("batch_id", "epoch_id").parquet(self.staged_path))
+        staged = self._staged(spark, ids)
         mine = staged.filter(F.col("epoch_id") == epoch_id)
         (mine.filter(F.col("reason").isNotNull())
          .select(*RECORD_KEY, "arrival_ts", "msg_value", "reason", "epoch_id")
@@ -106,18 +118,19 @@ class ArrivalBatchWriter:
             return
         if self.on_staged is not None:
             self.on_staged(epoch_id)
-        valid = staged.filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
-        quotes = _of_batches(valid, touched, mine)
+        quotes = self._staged(spark, touched).filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
         write_by_batch(self.compute(spark, quotes), self.output_path)
 
 
-# Up to this many batch ids are listed in the filter, so the scan of the
-# staged table prunes its batch_id partitions; beyond it a semi join is used.
+# Up to this many batch ids are read through one glob of their folders;
+# beyond it the staged table is read with a batch_id filter.
 _PRUNE_LIMIT = 10_000
 
 
-def _of_batches(staged: DataFrame, ids: list[int], carrier: DataFrame) -> DataFrame:
-    """Staged rows of the given arrival batches."""
-    if len(ids) <= _PRUNE_LIMIT:
-        return staged.filter(F.col("batch_id").isin(ids))
-    return staged.join(carrier.select("batch_id").distinct(), "batch_id", "left_semi")
+def _glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when the Hadoop glob ``pattern`` matches at least one path."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
