@@ -16,7 +16,7 @@ from quoteflow.plans import pipeline as P
 from quoteflow.schemas import ORDER_COLUMNS, ORDER_KEY, RECORD_KEY
 from quoteflow.sources import tables
 from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
-from quoteflow.storage import run_dir
+from quoteflow.storage import run_dir, work_root
 
 ORDER_SINK_SCHEMA = ("rule_number BIGINT, quote_symbol STRING, accountNumber STRING, symbol STRING, "
                      "quantity BIGINT, price DOUBLE, orderType STRING, order_json STRING, "
@@ -253,7 +253,10 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     lo_hi = spark.createDataFrame([(bounds[0], bounds[1])], "lo TIMESTAMP, hi TIMESTAMP").select(
         batch_id(F.col("lo")).alias("lo"), batch_id(F.col("hi")).alias("hi")).first()
-    classified = P.classified_events(records)
+    # Parsed once and checkpointed to the shared folder: the counts, windows
+    # and orders below all read the staged rows instead of re-parsing.
+    work_root(spark)
+    classified = P.classified_events(records).checkpoint(eager=True)
     valid = classified.filter(F.col("reason").isNull())
     per_batch = classified.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"),
