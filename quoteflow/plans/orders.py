@@ -95,11 +95,21 @@ def order_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compat_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders only one of the corrected and original readings emits, or that
-    both emit with a different side, quantity or price."""
-    d = trade_orders(spark, data_dir).select(
+    both emit with a different side, quantity or price.
+
+    Both readings accept the same records; the original one only reads an
+    absent or null price as 0. So the quotes are parsed once, checkpointed,
+    and the original reading fills the zeros on the parsed rows.
+    """
+    work_root(spark)
+    events = _events(spark, data_dir).checkpoint(eager=True)
+    zeroed = (events.withColumn("bid", F.coalesce(F.col("bid"), F.lit(0.0)))
+              .withColumn("ask", F.coalesce(F.col("ask"), F.lit(0.0))))
+    store = tables.rule_store(spark, data_dir)
+    d = P.orders(events, parse_rules(store)).select(
         *ORDER_KEY, F.col("orderType").alias("default_type"),
         F.col("quantity").alias("default_quantity"), F.col("price").alias("default_price"))
-    c = trade_orders_compat(spark, data_dir).select(
+    c = P.orders(zeroed, parse_rules(store, compat=True), compat=True).select(
         *ORDER_KEY, F.col("orderType").alias("compat_type"),
         F.col("quantity").alias("compat_quantity"), F.col("price").alias("compat_price"))
     j = d.withColumn("_d", F.lit(True)).join(c.withColumn("_c", F.lit(True)), ORDER_KEY, "full_outer")
