@@ -26,7 +26,7 @@ def test_topic_filter_and_pruning_reach_the_scan(spark, scratch):
     records(spark, g1_quotes()).write.parquet(f"{scratch}/q")
     df = P.quote_events(spark.read.parquet(f"{scratch}/q"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(topic, [quotes.live])]" in plan or "PushedFilters: [EqualTo(topic,quotes.live)]" in plan \
-        or "topic" in plan.split("PushedFilters")[1].split("]")[0]
+    pushed = plan.split("PushedFilters: ")[1].split("]")[0]
+    assert "EqualTo(topic,quotes.live)" in pushed
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "msg_key" not in read_schema
