@@ -131,3 +131,28 @@ def test_archive_is_idempotent(spark, scratch):
     _run(start_archive_stream(_stream(spark, landing), f"{scratch}/a2", f"{scratch}/ck",
                               trigger={"availableNow": True}))
     assert read_archive(spark, f"{scratch}/a2").count() == 2
+
+
+def test_rule_submit_stream_restart_stores_each_request_once(spark, scratch):
+    from builders import at
+    from quoteflow.plans.rules import read_rule_table, stored_rules_of
+    from quoteflow.schemas import RULE_REQUESTS
+    from quoteflow.streaming.ingest import start_rule_submit_stream
+
+    def req(i):
+        return (i, at(i), "web", (f"A{i}", "AAPL", 0.0, 1.0, 1, 1, 0))
+    landing = f"{scratch}/requests"
+    os.makedirs(landing)
+    existing = rule_store(spark, [rule_json("X", "X", 0, 1, 1)] * 3)
+    out, ck = f"{scratch}/rules", f"{scratch}/ck"
+
+    def run():
+        stream = stream_files(spark, landing, RULE_REQUESTS, max_files_per_trigger=1)
+        _run(start_rule_submit_stream(stream, existing, out, ck, trigger={"availableNow": True}))
+    _land(spark.createDataFrame([req(1), req(2)], RULE_REQUESTS), landing, 0)
+    run()
+    # After a restart, request 2 lands again together with a new one.
+    _land(spark.createDataFrame([req(2), req(3)], RULE_REQUESTS), landing, 1)
+    run()
+    got = sorted((r.ruleNumber, r.request_id) for r in stored_rules_of(read_rule_table(spark, out)).collect())
+    assert got == [(4, 1), (5, 2), (6, 3)]
