@@ -156,3 +156,33 @@ def test_rule_submit_stream_restart_stores_each_request_once(spark, scratch):
     run()
     got = sorted((r.ruleNumber, r.request_id) for r in stored_rules_of(read_rule_table(spark, out)).collect())
     assert got == [(4, 1), (5, 2), (6, 3)]
+
+
+def test_ingest_stream_restart_publishes_each_fetch_once(spark, scratch):
+    import datetime as dt
+
+    from quoteflow.schemas import VENDOR_QUOTES, WATCHLIST
+    from quoteflow.streaming.ingest import PUBLISHED_SCHEMA, start_ingest_stream
+
+    names = [f.name for f in VENDOR_QUOTES.fields]
+
+    def vendor(rows):
+        # Vendor records made up for the test: (fetch_id, symbol, bid).
+        t = dt.datetime(2026, 3, 2, 14, 30, 0)
+        data = [{"fetch_id": i, "fetched_at": t + dt.timedelta(seconds=i), "symbol": s, "bid": b} for i, s, b in rows]
+        return spark.createDataFrame([tuple(d.get(n) for n in names) for d in data], VENDOR_QUOTES)
+    wl = spark.createDataFrame([(1, "AAPL")], WATCHLIST)
+    landing = f"{scratch}/vendor"
+    os.makedirs(landing)
+    topic, ck = f"{scratch}/topic", f"{scratch}/ck"
+
+    def run():
+        stream = stream_files(spark, landing, VENDOR_QUOTES, max_files_per_trigger=1)
+        _run(start_ingest_stream(stream, wl, topic, ck, trigger={"availableNow": True}))
+    _land(vendor([(1, "AAPL", 1.0), (2, "IBM", 2.0)]), landing, 0)
+    run()
+    run()
+    _land(vendor([(3, "AAPL", 3.0)]), landing, 1)
+    run()
+    got = sorted(r.msg_offset for r in spark.read.schema(PUBLISHED_SCHEMA).parquet(topic).collect())
+    assert got == [1, 3]
