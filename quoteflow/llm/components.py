@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import save
 
 
-def _least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("low"))
-
-
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -21,26 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node's larger neighbours
     are linked to its least neighbour, then its smaller ones are. Both keep the
-    components and never add edges, and the number of steps grows with the
-    logarithm of a component's size. A node with very many neighbours is a
-    partial aggregate and one side of a plain join, so it needs no single task.
+    components and the number of edges, and the number of steps grows with the
+    logarithm of a component's size. Rows are two numbers, and a node's rows are
+    streamed from a sort, so a node with very many neighbours needs no memory.
     """
     edges = save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "edges")
-    seen = _fingerprint(edges)
-    while True:
-        # a > b in every edge; both directions are needed to see all neighbours
+    now, seen = _fingerprint(edges), None
+    low = F.min("b").over(Window.partitionBy("a"))
+    while now != seen:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = _least_neighbour(both).withColumn("low", F.least("a", "low"))
-        large = (both.where("b > a").join(low, "a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        low = _least_neighbour(large)
-        small = large.join(low, "a").select(
-            F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low"))).alias("e"))
-        edges = save(small.select(F.col("e.b").alias("a"), F.col("e.low").alias("b")).where("a <> b").distinct(), "edges")
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
+        large = both.withColumn("low", F.least("a", low)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # the row of the least neighbour links the node itself, each other row its neighbour
+        small = large.withColumn("low", low).select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
+        edges = save(small, "edges")
+        now, seen = _fingerprint(edges), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
