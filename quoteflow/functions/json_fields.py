@@ -16,28 +16,28 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+_END = "_end_of_text"
 
 
 def variant_schema(names: Iterable[str]) -> str:
-    """DDL of a struct holding each named field as a VARIANT, plus the corrupt-record slot."""
-    cols = [f"`{n}` VARIANT" for n in names]
-    cols.append(f"`{CORRUPT}` STRING")
-    return ", ".join(cols)
+    """DDL of a struct holding each named field as a VARIANT, plus the mark that follows a text."""
+    return ", ".join([*(f"`{n}` VARIANT" for n in names), f"`{_END}` BOOLEAN"])
 
 
 def read_object(text: Column, names: Iterable[str]) -> Column:
     """Parse ``text`` as a JSON object into a struct of VARIANT fields.
 
-    The result is null for null, empty or blank text, and its corrupt-record
-    field is set when the text is not one complete JSON object (truncated
-    text, an array, a bare ``null`` or number).
+    The result is null unless the text is one complete JSON object: the parser
+    would stop at the end of an object and ignore what follows, so the text is
+    read as the first element of an array whose second and last is a mark.
     """
-    return F.from_json(text, variant_schema(names), {"columnNameOfCorruptRecord": CORRUPT})
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), f"ARRAY<STRUCT<{variant_schema(names)}>>",
+                       {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.get(b, F.lit(1))[_END]), F.lit(0)), F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return parsed.isNotNull()
 
 
 def kind(value: Column) -> Column:
@@ -107,3 +107,8 @@ def with_parsed(df: DataFrame, text: Column, names: Iterable[str], alias: str) -
     the parse.
     """
     return df.select("*", F.explode(F.array(read_object(text, names))).alias(alias))
+
+
+def bare_non_finite(text: Column, names: Iterable[str]) -> Column:
+    """Write NaN and infinities of the number fields ``names`` as numbers; ``to_json`` quotes them."""
+    return F.regexp_replace(text, f'"({"|".join(names)})":"(NaN|-?Infinity)"', '"$1":$2')

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quoteflow.functions import json_fields as jf
 from quoteflow.functions.timefmt import format_quote_time, parse_quote_time, truncate_to_second
 from quoteflow.schemas import CONFORMED_FIELDS, QUOTE_FIELDS, RECORD_KEY
-from quoteflow.sizing import spread_for_cpu
 
 _PARSED = "_quote"
 _ZERO_VALUES = {"double": 0.0, "bigint": 0, "boolean": False, "string": ""}
@@ -41,7 +40,7 @@ def classify_quote_messages(records: DataFrame, compat: bool = False,
     by default all 45 are produced. Input columns are kept.
     """
     names = [n for n, _ in QUOTE_FIELDS]
-    parsed = jf.with_parsed(spread_for_cpu(records), F.col("msg_value"), names, _PARSED)
+    parsed = jf.with_parsed(records, F.col("msg_value"), names, _PARSED)
 
     def k(n: str) -> Column:
         return jf.kind(_field(n))
@@ -121,4 +120,4 @@ def encode_quote(conformed: list[str] | None = None, time_col: str = "quoteTimeS
             parts.append(format_quote_time(F.col(time_col)).alias(n))
         else:
             parts.append(F.col(n))
-    return F.to_json(F.struct(*parts))
+    return jf.bare_non_finite(F.to_json(F.struct(*parts)), [n for n, t in QUOTE_FIELDS if t == "double"])

@@ -124,7 +124,7 @@ def list_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     rule_type = (F.when(present(tk), tv).when(present(rk), rv)
                  .otherwise(F.lit(0).cast("bigint")))
     account = field("accountNumber", "string", False)
-    listed_type = F.when(obj, rule_type).cast("int")
+    listed_type = F.when(obj, rule_type).try_cast("int")
     if compat:
         account = F.lit("")
         listed_type = F.lit(0)
@@ -176,7 +176,7 @@ def encode_rule(rule_type: Column | None = None) -> Column:
     The type comes from ``rule_type`` (default: the tradeType column)."""
     if rule_type is None:
         rule_type = F.col("tradeType")
-    return F.to_json(F.struct(
+    return jf.bare_non_finite(F.to_json(F.struct(
         F.coalesce(F.col("accountNumber"), F.lit("")).alias("accountNumber"),
         F.col("symbol"),
         F.col("sellPrice"),
@@ -184,4 +184,4 @@ def encode_rule(rule_type: Column | None = None) -> Column:
         F.col("sellQuantity"),
         F.col("buyQuantity"),
         rule_type.alias("ruleType"),
-    ))
+    )), ["sellPrice", "buyPrice"])

@@ -24,7 +24,10 @@ def parse_quote_time(text: Column) -> Column:
 
 def format_quote_time(ts: Column) -> Column:
     """Write an instant as yyyy-MM-dd'T'HH:mm:ss UTC wall-clock text."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), QUOTE_TIME_FORMAT)
+    second = F.pmod(F.unix_seconds(ts), F.lit(86_400))
+    return F.when(ts.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d", utc_date(ts).cast("string"), floor_div(second, 3600),
+        F.pmod(floor_div(second, 60), F.lit(60)), F.pmod(second, F.lit(60))))
 
 
 def truncate_to_second(ts: Column) -> Column:

@@ -16,7 +16,7 @@ from quoteflow.plans import pipeline as P
 from quoteflow.schemas import ORDER_COLUMNS, ORDER_KEY, RECORD_KEY
 from quoteflow.sources import tables
 from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
-from quoteflow.storage import run_dir, work_root
+from quoteflow.storage import read_if_present, run_dir, work_root
 
 ORDER_SINK_SCHEMA = ("rule_number BIGINT, quote_symbol STRING, accountNumber STRING, symbol STRING, "
                      "quantity BIGINT, price DOUBLE, orderType STRING, order_json STRING, "
@@ -208,20 +208,28 @@ def run_order_replay(records: DataFrame, store: DataFrame, out_dir: str,
     events = staged.filter(F.col("reason").isNull())
     rules = parse_rules(store)
     fired = P.with_order_message(P.orders(events, rules, by_stored_at=True))
-    write_by_batch(fired, paths["orders"])
+    write_by_batch(fired, paths["orders"], staged.select("batch_id"))
     return paths
 
 
-def write_by_batch(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by batch_id, replacing exactly the batches
-    present (dynamic partition overwrite). Rows are clustered by batch first
-    so each batch folder receives one file rather than one per task."""
-    (df.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_by_batch(df: DataFrame, path: str, batches: DataFrame) -> None:
+    """Write rows partitioned by batch_id, replacing what ``path`` holds of ``batches``.
+
+    A partition is only replaced if there is something to write, so every one of
+    ``batches`` gets a row without values too; it clears a batch whose rows are
+    gone, and readers skip it. Rows are clustered by batch, and large batches are
+    spread over several tasks."""
+    rows = df.unionByName(batches.select("batch_id").distinct(), allowMissingColumns=True)
+    (rows.hint("rebalance", F.col("batch_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ORDER_SINK_SCHEMA).parquet(path).select(*ORDER_COLUMNS)
+    """The orders written to ``path``; none if nothing was."""
+    found = read_if_present(spark, path, ORDER_SINK_SCHEMA)
+    if found is None:
+        found = spark.createDataFrame([], ORDER_SINK_SCHEMA)
+    return found.filter(F.col("order_json").isNotNull()).select(*ORDER_COLUMNS)
 
 
 def order_replay(spark: SparkSession, data_dir: str) -> DataFrame:

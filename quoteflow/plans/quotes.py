@@ -14,7 +14,7 @@ from quoteflow.schemas import RECORD_KEY
 from quoteflow.sources import tables
 from quoteflow.sources.topics import DEFAULT_TOPICS, distinct_records, select_topics
 from quoteflow.sources.topics import quote_source as source
-from quoteflow.storage import run_dir
+from quoteflow.storage import read_if_present, run_dir
 
 
 def _records(spark: SparkSession, data_dir: str, topics: str = DEFAULT_TOPICS) -> DataFrame:
@@ -133,7 +133,7 @@ def archive_records(records: DataFrame, path: str, topics: str = DEFAULT_TOPICS)
     spark = records.sparkSession
     new = distinct_records(select_topics(records, topics)).select(
         *RECORD_KEY, "msg_key", "msg_value", "arrival_ts", utc_date(F.col("arrival_ts")).alias("arrival_date"))
-    existing = read_archive(spark, path, must_exist=False)
+    existing = read_if_present(spark, path, ARCHIVE_SCHEMA)
     if existing is not None:
         # Only the archive partitions of the incoming arrival dates are read.
         dates = [r[0] for r in new.select("arrival_date").distinct().collect()]
@@ -148,21 +148,14 @@ ARCHIVE_SCHEMA = ("topic STRING, topic_partition INT, msg_offset BIGINT, msg_key
                   "msg_value STRING, arrival_ts TIMESTAMP, arrival_date DATE")
 
 
-def read_archive(spark: SparkSession, path: str, must_exist: bool = True) -> DataFrame | None:
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the archive back; partition pruning applies to arrival_date filters."""
-    try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    except Exception:
-        if must_exist:
-            raise
-        return None
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
 def quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the quote topic by arrival date, twice over the same input, and
-    read it back: the second run adds nothing."""
+    """Archive the quote topic by arrival date and read it back."""
     path = run_dir(spark, "quote-archive")
     records = tables.quote_messages(spark, data_dir)
     archive_records(records, path)
-    archive_records(records, path)
     return read_archive(spark, path)

@@ -12,7 +12,6 @@ from quoteflow.functions.timefmt import format_quote_time
 from quoteflow.plans import pipeline as P
 from quoteflow.plans.quotes import archive_records
 from quoteflow.schemas import QUOTE_MESSAGES
-from quoteflow.sizing import broadcast_if_small
 from quoteflow.sources import tables
 from quoteflow.storage import run_dir
 
@@ -56,7 +55,7 @@ def quote_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_watchlist(vendor: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Vendor records whose symbol equals a watchlist symbol exactly. A ticker
     in two slots does not duplicate records (semi join)."""
-    wl = broadcast_if_small(watchlist.select("symbol").distinct())
+    wl = watchlist.select("symbol").distinct()
     return vendor.join(wl, "symbol", "left_semi")
 
 

@@ -60,9 +60,6 @@ CONFORMED_FIELDS = [(n, t) for n, t in QUOTE_FIELDS if n != "quoteTimeStamp"]
 
 QUOTE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-# Tickers the original poller asked for, used when no watchlist table is given.
-DEFAULT_WATCHLIST = ["ORCL", "GOOGL", "AAPL", "FB", "AMZN", "MSFT", "IBM", "TWTR", "HPQ", "DELL"]
-
 RECORD_KEY = ["topic", "topic_partition", "msg_offset"]
 
 QUOTE_MESSAGES = T.StructType([

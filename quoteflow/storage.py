@@ -13,7 +13,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -46,3 +47,16 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame | None:
+    """Read a Parquet table, or None if nothing was ever written to ``path``.
+
+    Only a missing path counts as absent; a table that can't be read raises.
+    """
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -7,11 +7,10 @@ handled in ``foreachBatch``:
 1. The records are parsed and classified; copies within the micro-batch and
    records already staged by earlier micro-batches (same key, same arrival
    batch) are removed.
-2. The rest are staged under ``staged/batch_id=<b>/epoch_id=<id>``,
+2. The rest are staged under ``staged/batch_hour=<h>/batch_id=<b>/epoch_id=<id>``,
    overwriting that epoch's folders, together with rejected records under
-   ``quote_rejects/epoch_id=<id>``. Only the folders of the arrival batches
-   a micro-batch touches are ever listed or read, so the cost of a
-   micro-batch does not grow with the stream's history.
+   ``quote_rejects/epoch_id=<id>``. Only the hours that a micro-batch touches
+   are ever listed, so its cost does not grow with the stream's history.
 3. If the micro-batch brought new valid quotes, every arrival batch it
    touched is recomputed from all its staged quotes and its output
    partition is overwritten (dynamic partition overwrite).
@@ -25,19 +24,25 @@ no rules.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions.timefmt import floor_div
 from quoteflow.plans.orders import write_by_batch
 from quoteflow.plans.pipeline import classified_events
 from quoteflow.schemas import RECORD_KEY
 from quoteflow.sources.topics import DEFAULT_TOPICS
+from quoteflow.storage import read_if_present
 
 STAGED_SCHEMA = ("topic STRING, topic_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, "
                  "msg_value STRING, reason STRING, symbol STRING, bid DOUBLE, ask DOUBLE, "
-                 "quoteTimeStamp TIMESTAMP, epoch_id BIGINT, batch_id BIGINT")
+                 "quoteTimeStamp TIMESTAMP, epoch_id BIGINT, batch_hour BIGINT, batch_id BIGINT")
+
+# Arrival batches of 5 seconds that share a folder of staged records.
+BATCHES_PER_HOUR = 720
 
 BatchOutput = Callable[[SparkSession, DataFrame], DataFrame]
 
@@ -72,21 +77,16 @@ class ArrivalBatchWriter:
     def output_path(self) -> str:
         return f"{self.out_dir}/output"
 
-    def _staged(self, spark: SparkSession, ids: list[int]) -> DataFrame | None:
-        """Staged rows of the given arrival batches, reading only their folders."""
-        if not ids:
-            return None
-        if len(ids) > _PRUNE_LIMIT:
-            try:
-                root = spark.read.schema(STAGED_SCHEMA).parquet(self.staged_path)
-            except Exception:
-                return None
-            return root.filter(F.col("batch_id").isin(ids))
-        pattern = f"{self.staged_path}/batch_id={{{','.join(str(i) for i in sorted(ids))}}}"
-        if not _glob_matches(spark, pattern):
+    def _staged(self, spark: SparkSession, touched: DataFrame) -> DataFrame | None:
+        """Staged rows of the arrival batches in ``touched``; only the folders of their hours are listed."""
+        hours = [r[0] for r in touched.select("batch_hour").distinct().collect()]
+        low, high = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
+        found = [f for h in hours if (f := read_if_present(
+            spark, f"{self.staged_path}/batch_hour={h}", STAGED_SCHEMA, basePath=self.staged_path)) is not None]
+        if not found:
             return None
-        return (spark.read.schema(STAGED_SCHEMA).option("basePath", self.staged_path)
-                .parquet(pattern))
+        rows = functools.reduce(DataFrame.unionByName, found).filter(F.col("batch_id").between(low, high))
+        return rows.join(touched.select("batch_id").distinct(), "batch_id", "left_semi")
 
     def __call__(self, records: DataFrame, epoch_id: int) -> None:
         spark = records.sparkSession
@@ -97,40 +97,28 @@ class ArrivalBatchWriter:
             fresh.unpersist()
 
     def _process(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> None:
-        ids = [r[0] for r in fresh.select("batch_id").distinct().collect()]
-        if not ids:
+        fresh = fresh.withColumn("batch_hour", floor_div(F.col("batch_id"), BATCHES_PER_HOUR))
+        if fresh.isEmpty():
             return
-        earlier = self._staged(spark, ids)
+        earlier = self._staged(spark, fresh)
         if earlier is not None:
             seen = earlier.filter(F.col("epoch_id") < epoch_id).select(*RECORD_KEY, "batch_id")
             fresh = fresh.join(seen, [*RECORD_KEY, "batch_id"], "left_anti")
-        (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).repartition("batch_id")
+        (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).hint("rebalance", F.col("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "epoch_id").parquet(self.staged_path))
-        staged = self._staged(spark, ids)
+         .partitionBy("batch_hour", "batch_id", "epoch_id").parquet(self.staged_path))
+        staged = self._staged(spark, fresh)
+        if staged is None:
+            return
         mine = staged.filter(F.col("epoch_id") == epoch_id)
         (mine.filter(F.col("reason").isNotNull())
          .select(*RECORD_KEY, "arrival_ts", "msg_value", "reason", "epoch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch_id").parquet(self.rejects_path))
-        touched = [r[0] for r in mine.filter(F.col("reason").isNull()).select("batch_id").distinct().collect()]
-        if not touched:
+        touched = mine.filter(F.col("reason").isNull()).select("batch_hour", "batch_id")
+        if touched.isEmpty():
             return
         if self.on_staged is not None:
             self.on_staged(epoch_id)
         quotes = self._staged(spark, touched).filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
-        write_by_batch(self.compute(spark, quotes), self.output_path)
-
-
-# Up to this many batch ids are read through one glob of their folders;
-# beyond it the staged table is read with a batch_id filter.
-_PRUNE_LIMIT = 10_000
-
-
-def _glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """True when the Hadoop glob ``pattern`` matches at least one path."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
+        write_by_batch(self.compute(spark, quotes), self.output_path, touched)

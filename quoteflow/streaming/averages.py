@@ -11,7 +11,7 @@ from quoteflow.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS
 from quoteflow.plans import pipeline as P
 from quoteflow.schemas import RECORD_KEY
 from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
-from quoteflow.storage import run_dir
+from quoteflow.storage import read_if_present, run_dir
 from quoteflow.streaming.arrival_batches import ArrivalBatchWriter
 from quoteflow.streaming.sources import stream_table
 
@@ -35,8 +35,11 @@ def moving_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_moving_average_stream(stream_table(spark, data_dir, "quote_messages"), out,
                                     f"{out}/_checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
-    return (spark.read.schema(AVERAGE_SINK_SCHEMA).parquet(f"{out}/output")
-            .select("batch_id", "symbol", "avgBidPrice", "avgAskPrice"))
+    found = read_if_present(spark, f"{out}/output", AVERAGE_SINK_SCHEMA)
+    if found is None:
+        found = spark.createDataFrame([], AVERAGE_SINK_SCHEMA)
+    return (found
+            .filter(F.col("symbol").isNotNull()).select("batch_id", "symbol", "avgBidPrice", "avgAskPrice"))
 
 
 WINDOW_SINK_SCHEMA = ("symbol STRING, start TIMESTAMP, end TIMESTAMP, avgBid DOUBLE, minBid DOUBLE, "
@@ -51,31 +54,43 @@ def watermarked_window_stats(records: DataFrame, topics: str = DEFAULT_TOPICS,
     lateness, for append mode: each window is emitted once, when the
     watermark passes its end.
 
-    The first aggregation is keyed by window, symbol and record key, so a
-    record delivered twice counts once per window; the second forms the
-    statistics. A late quote still counts in those of its windows that are
-    still open; a watermark drops windows, not quotes.
+    One aggregation collects the distinct records of a window and symbol with
+    their prices, so a record delivered twice counts once. A late quote still
+    counts in those of its windows that are still open; a watermark drops
+    windows, not quotes.
     """
     q = parse_quotes(select_topics(records, topics), keep=["symbol", "bid", "ask", "quoteTimeStamp"])
     w = F.window("quoteTimeStamp", f"{length_seconds} seconds", f"{slide_seconds} seconds")
-    per_record = (q.withWatermark("quoteTimeStamp", lateness)
-                  .groupBy(w.alias("window"), "symbol", *RECORD_KEY)
-                  .agg(F.first("bid").alias("bid"), F.first("ask").alias("ask")))
-    stats = per_record.groupBy("window", "symbol").agg(
-        F.avg("bid").alias("avgBid"), F.min("bid").alias("minBid"),
-        F.max("bid").alias("maxBid"), F.count("bid").alias("bidCount"),
-        F.avg("ask").alias("avgAsk"), F.min("ask").alias("minAsk"),
-        F.max("ask").alias("maxAsk"), F.count("ask").alias("askCount"))
-    return stats.select("symbol", F.col("window.start").alias("start"), F.col("window.end").alias("end"),
-                        "avgBid", "minBid", "maxBid", "bidCount", "avgAsk", "minAsk", "maxAsk", "askCount")
+    found = (q.withWatermark("quoteTimeStamp", lateness).groupBy(w.alias("window"), "symbol")
+             .agg(F.collect_set(F.struct(*RECORD_KEY, "bid", "ask")).alias("quotes")))
+    stats = []
+    for side in ("bid", "ask"):
+        prices = F.filter(F.col(f"quotes.{side}"), lambda p: p.isNotNull())
+        count = F.size(prices).cast("bigint")
+        total = F.aggregate(prices, F.lit(0.0), lambda a, b: a + b)
+        name = side.capitalize()
+        stats += [F.when(count > 0, total / count).alias(f"avg{name}"), F.array_min(prices).alias(f"min{name}"),
+                  F.array_max(prices).alias(f"max{name}"), count.alias(f"{side}Count")]
+    return found.select("symbol", F.col("window.start").alias("start"), F.col("window.end").alias("end"), *stats)
 
 
 def start_watermarked_windows(records: DataFrame, path: str, checkpoint: str,
                               topics: str = DEFAULT_TOPICS, trigger: dict | None = None) -> StreamingQuery:
-    """Append closed windows to a Parquet table; window state lives in the checkpoint."""
-    return (watermarked_window_stats(records, topics).writeStream.outputMode("append")
-            .format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    """Append closed windows to a Parquet table; window state lives in the checkpoint.
+
+    Queries that may chain stateful operators judge lateness by the watermark
+    before last. This one has a single one, and is started without that so that
+    quotes are judged by the current watermark.
+    """
+    conf, name = records.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return (watermarked_window_stats(records, topics).writeStream.outputMode("append")
+                .format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    finally:
+        conf.set(name, before)
 
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:

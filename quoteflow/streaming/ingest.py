@@ -12,7 +12,7 @@ from quoteflow.plans.rules import (RULE_TABLE_SCHEMA, classify_submissions, read
                                    rule_table_rows, stored_rules, stored_rules_of)
 from quoteflow.plans.vendor import INGEST_COLUMNS, QUOTE_TOPIC, as_topic_records, ingest
 from quoteflow.sources.topics import DEFAULT_TOPICS
-from quoteflow.storage import run_dir
+from quoteflow.storage import read_if_present, run_dir
 from quoteflow.streaming.sources import stream_table
 
 
@@ -92,11 +92,9 @@ def start_rule_submit_stream(requests: DataFrame, existing: DataFrame, append_pa
     replayed micro-batch) is not stored again."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            earlier = (spark.read.schema(RULE_TABLE_SCHEMA + ", epoch_id BIGINT").parquet(append_path)
-                       .filter(F.col("epoch_id") < epoch_id))
-        except Exception:
-            earlier = None
+        earlier = read_if_present(spark, append_path, RULE_TABLE_SCHEMA + ", epoch_id BIGINT")
+        if earlier is not None:
+            earlier = earlier.filter(F.col("epoch_id") < epoch_id)
         classified = classify_submissions(batch)
         accepted = classified.filter(F.col("reason").isNull())
         if earlier is not None:

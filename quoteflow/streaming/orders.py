@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.orders import encode_order
 from quoteflow.functions.rules import parse_rules
 from quoteflow.plans import pipeline as P
-from quoteflow.plans.orders import ORDER_SINK_SCHEMA, write_by_batch
-from quoteflow.schemas import ORDER_COLUMNS, RULE_STORE
+from quoteflow.plans.orders import read_orders, write_by_batch
+from quoteflow.schemas import RULE_STORE
 from quoteflow.sources.topics import DEFAULT_TOPICS
-from quoteflow.storage import run_dir
+from quoteflow.storage import read_if_present, run_dir
 from quoteflow.streaming.arrival_batches import ArrivalBatchWriter
 from quoteflow.streaming.sources import stream_table
 
@@ -24,12 +24,7 @@ BATCH_INTERVAL = "5 seconds"
 def read_rules(spark: SparkSession, rule_paths: list[str]) -> DataFrame:
     """Read the rule table afresh (a new file listing every call), so rules
     stored since the last batch apply. A missing table means no rules."""
-    frames = []
-    for p in rule_paths:
-        try:
-            frames.append(spark.read.schema(RULE_STORE).parquet(p))
-        except Exception:
-            continue
+    frames = [f for p in rule_paths if (f := read_if_present(spark, p, RULE_STORE)) is not None]
     if not frames:
         return spark.createDataFrame([], RULE_STORE)
     out = frames[0]
@@ -65,7 +60,7 @@ def start_order_stream(records: DataFrame, rule_paths: list[str], out_dir: str,
 
 
 def read_order_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(ORDER_SINK_SCHEMA).parquet(f"{out_dir}/output").select(*ORDER_COLUMNS)
+    return read_orders(spark, f"{out_dir}/output")
 
 
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +87,7 @@ def processing_time_writer(rule_paths: list[str], out_dir: str, topics: str = DE
             return
         rules = parse_rules(read_rules(spark, rule_paths))
         fired = P.orders(events, rules).withColumn("order_json", encode_order())
-        write_by_batch(fired, f"{out_dir}/output")
+        write_by_batch(fired, f"{out_dir}/output", events.select("batch_id"))
     return write
 
 
