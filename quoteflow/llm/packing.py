@@ -19,8 +19,8 @@ import functools
 import os
 import re
 import zlib
-from collections import ChainMap, Counter, defaultdict
-from collections.abc import Iterator, MutableMapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,15 +34,16 @@ from quoteflow.llm.tables import read, save
 SEQUENCE = 4096
 END_OF_TEXT = 1
 _CACHED_WORDS = 1_000_000
-_CHUNKS = re.compile(r"[^ \t\n\r\f\v]+")
+# What white space separates, and letters apart from a punctuation mark behind them: no token spans either.
+_CHUNKS = re.compile(r"[a-zß-öø-ÿ]+(?=[.,;:!?|\s])|[^ \t\n\r\f\v]+")
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    White space separates tokens and has none of its own in this vocabulary, so a
-    text's ids are those of its space-separated parts, which repeat a lot and are
-    remembered.
+    White space separates tokens and has none of its own in this vocabulary, and
+    case doesn't matter. So a text's ids are those of its parts in small letters,
+    which repeat a lot and are remembered.
     """
 
     def __init__(self, path: str):
@@ -51,16 +52,21 @@ class WordEncoder:
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def encode(self, text: str) -> bytes:
+        if "Σ" not in text and "<|" not in text:  # a letter with two small forms; special tokens, which have no capitals
+            text = text.lower()
         parts = _CHUNKS.findall(text)
         known = self.known
         new = [part for part in dict.fromkeys(parts) if part not in known]
-        if new:
-            if len(known) > _CACHED_WORDS:  # the frequent ones are known by now
-                known = ChainMap({}, known)
+        if len(known) < _CACHED_WORDS:
             self._learn(new, known)
-        return b"".join(map(known.__getitem__, parts))
-
-    def _learn(self, parts: list[str], known: MutableMapping[str, bytes]) -> None:
+            return b"".join(map(known.__getitem__, parts))
+        extra: dict[str, bytes] = {}  # the frequent ones are known by now
+        self._learn(new, extra)
+        return b"".join([known[part] if part in known else extra[part] for part in parts])
+
+    def _learn(self, parts: list[str], known: dict[str, bytes]) -> None:
+        if not parts:
+            return
         encoded = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
         begins = np.cumsum([0] + [len(part) + 1 for part in parts])
         at = (4 * np.searchsorted([start for start, _ in encoded.offsets], begins)).tolist()
