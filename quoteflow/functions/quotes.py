@@ -34,7 +34,7 @@ def classify_quote_messages(records: DataFrame, compat: bool = False,
     form yyyy-MM-dd'T'HH:mm:ss (UTC), and whose other quote fields each hold
     a value of their kind or JSON null. Keys are case-sensitive; other keys
     are ignored. With ``compat`` an absent or null number reads as 0 and an
-    absent or null ``tradeable`` as false, as the original engine read them.
+    absent or null ``tradeable`` as false, as the legacy engine read them.
 
     ``keep`` limits the typed output fields (validation always covers all 45);
     by default all 45 are produced. Input columns are kept.
@@ -92,7 +92,7 @@ def conform_vendor_quotes(vendor: DataFrame, compat: bool = False,
 
     Vendor columns that are not quote fields are dropped; quote fields the
     vendor does not send are null. With ``compat`` every null becomes the
-    zero value of its type (0, "" or false), as the original producer did.
+    zero value of its type (0, "" or false), as the legacy producer did.
     ``carry`` names extra input columns to keep at the end.
     """
     have = set(vendor.columns)

@@ -44,7 +44,7 @@ def classify_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     prices and quantities read as 0.
 
     With ``compat`` the type is read only from ``tradeType`` (else 0), as the
-    original engine did; ``ruleType`` is ignored entirely, so most rules
+    legacy engine did; ``ruleType`` is ignored entirely, so most rules
     stored through the rule service read as BUY.
     """
     names = [n for n, _ in _PAYLOAD_FIELDS]
@@ -95,7 +95,7 @@ def list_rules(store: DataFrame, compat: bool = False) -> DataFrame:
     field of the wrong kind is null; absent numbers are 0 and absent text
     null. The type is ``tradeType``, else ``ruleType``, else 0, unvalidated.
     With ``compat`` the account is "" and the type 0 in every row, as the
-    original rule service returned them.
+    legacy rule service returned them.
     """
     names = [n for n, _ in _PAYLOAD_FIELDS]
     parsed = jf.with_parsed(store, F.col("payload"), names, _PARSED)

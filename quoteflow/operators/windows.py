@@ -82,7 +82,7 @@ def moving_average(windows: DataFrame, keys: Sequence[str] = ("batch_id",),
 
     Windows whose mean is null are skipped; a NaN window mean makes the
     result NaN. With ``bid_from_ask`` the bid average is filled from the ask
-    average, reproducing the original engine's output.
+    average, reproducing the legacy engine's output.
     """
     keys = list(keys)
     avgs = windows.groupBy(*keys, "symbol").agg(

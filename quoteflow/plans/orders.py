@@ -43,7 +43,7 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_average_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving averages as the original engine produced them: absent prices
+    """Moving averages as the legacy engine produced them: absent prices
     read as 0 and the bid average filled from the ask average."""
     return P.moving_averages(_events(spark, data_dir, compat=True), compat=True)
 
@@ -66,7 +66,7 @@ def trade_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_orders_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original engine's orders: buy tests read the ask average and the
+    """The legacy engine's orders: buy tests read the ask average and the
     stored type is read only from tradeType."""
     return P.orders(_events(spark, data_dir, compat=True), _rules(spark, data_dir, compat=True),
                     compat=True)
@@ -94,12 +94,12 @@ def order_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compat_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders only one of the corrected and original readings emits, or that
+    """Orders only one of the corrected and legacy readings emits, or that
     both emit with a different side, quantity or price.
 
-    Both readings accept the same records; the original one only reads an
+    Both readings accept the same records; the legacy one only reads an
     absent or null price as 0. So the quotes are parsed once, checkpointed,
-    and the original reading fills the zeros on the parsed rows.
+    and the legacy reading fills the zeros on the parsed rows.
     """
     work_root(spark)
     events = _events(spark, data_dir).checkpoint(eager=True)

@@ -38,7 +38,7 @@ def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_parse_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid quotes read as the original engine did: absent numbers are 0."""
+    """Valid quotes read as the legacy engine did: absent numbers are 0."""
     return _valid(spark, data_dir, compat=True)
 
 

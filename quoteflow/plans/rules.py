@@ -25,7 +25,7 @@ def rule_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_parse_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid stored rules read as the original engine did (type only under tradeType)."""
+    """Valid stored rules read as the legacy engine did (type only under tradeType)."""
     return parse_rules(tables.rule_store(spark, data_dir), compat=True)
 
 
@@ -40,7 +40,7 @@ def rule_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_list_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rules newest first as the original service listed them (account and type lost)."""
+    """Stored rules newest first as the legacy service listed them (account and type lost)."""
     return list_rules(tables.rule_store(spark, data_dir), compat=True)
 
 

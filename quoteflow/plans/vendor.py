@@ -25,7 +25,7 @@ def quote_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_normalize_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor records conformed as the original producer did: gaps become zero values."""
+    """Vendor records conformed as the legacy producer did: gaps become zero values."""
     return conform_vendor_quotes(tables.vendor_quotes(spark, data_dir), compat=True)
 
 

@@ -75,7 +75,7 @@ def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Processing-time batches, as the original engine cut them.
+# Processing-time batches, as the legacy engine cut them.
 
 def processing_time_writer(rule_paths: list[str], out_dir: str, topics: str = DEFAULT_TOPICS):
     """``foreachBatch`` function that analyses each micro-batch alone, with the
@@ -100,7 +100,7 @@ def start_processing_time_order_stream(records: DataFrame, rule_paths: list[str]
 
 
 def order_stream_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the original engine's stream: batches cut every 5 seconds of
+    """Run the legacy engine's stream: batches cut every 5 seconds of
     processing time, each analysed alone; read back the orders."""
     out = run_dir(spark, "order-stream-pt")
     q = start_processing_time_order_stream(stream_table(spark, data_dir, "quote_messages"),
