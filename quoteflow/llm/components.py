@@ -12,25 +12,29 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to its least neighbour, then its smaller ones."""
+    low = F.min("b").over(Window.partitionBy("a"))
+    both = edges.select(F.inline(F.expr("array(struct(a, b), struct(b as a, a as b))")))
+    large = both.withColumn("low", F.least("a", low)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    # the row of the least neighbour links the node itself, each other row its neighbour
+    return large.withColumn("low", low).select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the edges ``(a, b)``; the root is the component's least node.
 
-    Alternates two steps until nothing changes: every node's larger neighbours
-    are linked to its least neighbour, then its smaller ones are. Both keep the
-    components and the number of edges, and the number of steps grows with the
-    logarithm of a component's size. Rows are two numbers, and a node's rows are
-    streamed from a sort, so a node with very many neighbours needs no memory.
+    Contracts the graph until nothing changes, and saves it after every second
+    time. Contraction keeps the components and the number of edges, and how often
+    it is needed grows with the logarithm of a component's size. Rows are two
+    numbers, and a node's rows are streamed from a sort, so a node with very many
+    neighbours needs no memory.
     """
     edges = save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "edges")
     now, seen = _fingerprint(edges), None
-    low = F.min("b").over(Window.partitionBy("a"))
     while now != seen:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.withColumn("low", F.least("a", low)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        # the row of the least neighbour links the node itself, each other row its neighbour
-        small = large.withColumn("low", low).select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
-        edges = save(small, "edges")
+        edges = save(_contract(_contract(edges)), "edges")
         now, seen = _fingerprint(edges), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct()
