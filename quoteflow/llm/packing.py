@@ -176,7 +176,8 @@ def _replace_smallest(way: Counter, gap: int, left: np.ndarray, sizes: np.ndarra
 def pack_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_OF_TEXT) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`` for every piece of ``docs`` (``doc_id``, ``text``).
 
-    ``tokenizer`` is the path of a tokenizer file that every executor can read. A
+    ``tokenizer`` is the path of a tokenizer file that every executor can read. Its
+    vocabulary must ignore case and have no tokens for white space or across it. A
     document's ids are followed by ``end_id``; a null or empty text is that id
     alone. Documents of more than ``sequence`` ids are cut into pieces. ``start``
     counts the document's ids before the piece, ``offset`` those before it in its
