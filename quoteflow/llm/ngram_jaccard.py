@@ -13,8 +13,8 @@ formed without cause:
    can reach the threshold are compared.
 3. Comparison. In a tile, sets are first compared as bitmaps of hashed elements:
    the bits that one has and the other lacks bound their overlap from above.
-   Only what passes is intersected exactly, as sorted arrays, and sets that are
-   known to be connected are not compared again.
+   Every pair that passes is intersected exactly. A tile returns how many links
+   each set has in it, and one link to each set's group there.
 
 Equal sets are one set throughout, however many documents share it.
 """
@@ -155,25 +155,33 @@ def _describe(size: int):
 def _shingles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("set_id").to_pylist()
-            for piece in itertools.batched(((wanted[row], grams) for row, grams in _sets(batch, size)
+            wanted, copies = batch.column("set_id").to_pylist(), batch.column("copies").to_pylist()
+            for piece in itertools.batched(((wanted[row], copies[row], grams) for row, grams in _sets(batch, size)
                                             if _set_id(grams) == wanted[row]), 512):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([i for i, _ in piece], pa.int64()), pa.array([len(g) for _, g in piece], pa.int64()),
-                     pa.array([g.tobytes() for _, g in piece], pa.binary())], ["set_id", "n", "shingles"])
+                    [pa.array([i for i, _, _ in piece], pa.int64()), pa.array([c for _, c, _ in piece], pa.int64()),
+                     pa.array([len(g) for _, _, g in piece], pa.int64()),
+                     pa.array([g.tobytes() for _, _, g in piece], pa.binary())], ["set_id", "copies", "n", "shingles"])
     return run
 
 
 def _link(num: int, den: int):
-    """Compare the sets of one tile; returns links that connect all that is linked in it."""
+    """Compare the sets of one tile.
+
+    Returns ``(a, b, n_links)`` for every set ``a`` that has links in it: a set ``b``
+    that stands for all that are connected with it here, and the documents that
+    share a set linked with ``a``.
+    """
 
     def run(tile: pa.Table) -> pa.Table:
-        order = np.argsort(tile["n"].to_numpy(), kind="stable")
-        ids = tile["set_id"].to_numpy()[order]
-        right = tile["on_right"].to_numpy(zero_copy_only=False)[order]
+        ids, rows = np.unique(tile["set_id"].to_numpy(), return_index=True)  # a repeated row brings its set again
+        order = np.argsort(tile["n"].to_numpy()[rows], kind="stable")
+        ids, rows = ids[order], rows[order]
+        right = tile["on_right"].to_numpy(zero_copy_only=False)[rows]
+        copies = tile["copies"].to_numpy()[rows]
         inner = bool(tile["inner"][0].as_py())
         raw = tile["shingles"].combine_chunks() if isinstance(tile["shingles"], pa.ChunkedArray) else tile["shingles"]
-        sets = [np.frombuffer(raw[int(i)].as_buffer(), np.uint64) for i in order]
+        sets = [np.frombuffer(raw[int(i)].as_buffer(), np.uint64) for i in rows]
         n = np.array([len(s) for s in sets], np.int64)
         width = max(64, 1 << int(2 * n[-1] - 1).bit_length())
         if width * len(sets) > 1 << 30:  # beyond 128 MB, coarser bitmaps, which only pass more pairs
@@ -183,29 +191,35 @@ def _link(num: int, den: int):
             bit = s & np.uint64(width - 1)
             np.bitwise_or.at(maps[i], bit >> np.uint64(3), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
         maps = maps.view(np.uint64)
-        group = np.arange(len(sets))
-        links = []
+        elements = np.unique(np.concatenate(sets))
+        numbered = [np.searchsorted(elements, s).astype(np.int32) for s in sets]
+        held = np.zeros(len(elements), np.uint8)  # 1 for the elements of the set that is compared
+        group, n_links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
         for i in range(len(sets) - 1):
             end = int(np.searchsorted(n, n[i] * den // num, side="right"))
             others = np.arange(i + 1, end)
-            others = others[(group[others] != group[i]) & (inner | (right[others] != right[i]))]
-            for some in np.array_split(others, max(1, len(others) * width >> 27)):
+            if not inner:
+                others = others[right[others] != right[i]]
+            held[numbered[i]] = 1
+            for some in np.array_split(others, max(1, len(others) * max(width, 64 * int(n[i])) >> 27)):
                 both = n[i] + n[some]
                 # |a and b| >= num / (num + den) * (|a| + |b|), against the bits that b lacks
                 lacks = np.bitwise_count(maps[i] & ~maps[some]).sum(axis=1, dtype=np.int64)
                 extra = np.bitwise_count(maps[some] & ~maps[i]).sum(axis=1, dtype=np.int64)
                 most = np.minimum(n[i] - lacks, n[some] - extra)
-                for j in some[most * (num + den) >= num * both].tolist():
-                    if group[j] == group[i]:
-                        continue
-                    small, large = sets[i], sets[j]
-                    at = np.searchsorted(large, small)
-                    at[at == len(large)] = 0
-                    common = int((large[at] == small).sum())
-                    if den * common >= num * (len(small) + len(large) - common):
-                        links.append((ids[i], ids[j]))
-                        group[group == group[j]] = group[i]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+                some = some[most * (num + den) >= num * both]
+                if not len(some):
+                    continue
+                begins = np.cumsum(n[some]) - n[some]
+                common = np.add.reduceat(held[np.concatenate([numbered[j] for j in some])], begins, dtype=np.int64)
+                some = some[den * common >= num * (n[i] + n[some] - common)]
+                n_links[i] += copies[some].sum()
+                n_links[some] += copies[i]
+                if (group[some] != group[i]).any():
+                    group[np.isin(group, group[some])] = group[i]
+            held[numbered[i]] = 0
+        linked = np.flatnonzero(n_links)
+        return pa.table({"a": ids[linked], "b": ids[group[linked]], "n_links": n_links[linked]})
     return run
 
 
@@ -234,14 +248,15 @@ def _tiles(sets: DataFrame, num: int, den: int) -> tuple[DataFrame, DataFrame]:
 
 
 def link_documents(docs: DataFrame, size: int = 5, num: int = 4, den: int = 5) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Words are runs of characters other than white space, with A-Z as a-z; a text
     with fewer than ``size`` words has one shingle, all of it. Documents with a
     similarity of at least ``num / den`` (0.7 or more) are linked, and ``component_id`` is the
-    smallest ``doc_id`` that links lead to, the document's own included. A null
-    or empty text has no shingles and no links; a row without ``doc_id`` has no
-    links and a null component. Repeated rows are returned as often as they come.
+    smallest ``doc_id`` that links lead to, the document's own included. ``n_links``
+    counts the other rows that a row is linked with. A null or empty text has no
+    shingles and no links; a row without ``doc_id`` has no links and a null
+    component. Repeated rows are returned as often as they come.
     """
     if 10 * num < 7 * den or num > den:
         raise ValueError("the similarity must lie between 0.7 and 1")
@@ -251,25 +266,30 @@ def link_documents(docs: DataFrame, size: int = 5, num: int = 4, den: int = 5) -
     met = keys.withColumn("low", F.min("set_id").over(Window.partitionBy("key"))).where("low <> set_id")
     groups = connected_components(met.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
 
-    first = members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-    sets = save(docs.join(groups.join(first, groups.node == first.set_id).select("doc_id", "set_id"), "doc_id")
-                .select("set_id", "text").mapInArrow(_shingles(size), "set_id long, n long, shingles binary"), "shingles")
-    side, pairs = _tiles(sets.join(groups, sets.set_id == groups.node).select("root", "set_id", "n"), num, den)
+    first = members.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("copies")).where("doc_id is not null")
+    sets = save(docs.join(groups.join(first, groups.node == first.set_id).select("doc_id", "set_id", "copies"), "doc_id")
+                .select("set_id", "copies", "text")
+                .mapInArrow(_shingles(size), "set_id long, copies long, n long, shingles binary"), "shingles")
+    side, pairs = _tiles(sets.join(groups, sets.set_id == groups.node).select("root", "set_id", "n").distinct(), num, den)
     use = pairs.select("*", F.explode(F.array_distinct(F.array("side_a", "side_b"))).alias("side"))
     tiles = (sets.join(side, "set_id").join(use, ["root", "side"])
-             .select("root", "side_a", "side_b", "set_id", "n", "shingles",
+             .select("root", "side_a", "side_b", "set_id", "copies", "n", "shingles",
                      (F.col("side") == F.col("side_b")).alias("on_right"), F.expr("side_a = side_b").alias("inner")))
-    links = tiles.groupBy("root", "side_a", "side_b").applyInArrow(_link(num, den), "a long, b long")
+    links = save(tiles.groupBy("root", "side_a", "side_b").applyInArrow(_link(num, den), "a long, b long, n_links long"), "links")
     linked = connected_components(links)
+    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
 
-    roots = first.join(linked, first.set_id == linked.node, "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    roots = first.join(linked, first.set_id == linked.node, "left").join(counts, "set_id", "left").select(
+        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     least = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (members.join(roots.join(least, "root").select("set_id", "component_id"), "set_id", "left")
+    return (members.join(roots.join(least, "root").select("set_id", "component_id", "n_links"), "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0)))
+                    .otherwise(0).alias("n_links")))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes of documents whose 4-word shingles overlap by at least 85 %."""
+    """Classes of documents whose 4-word shingles overlap by at least 85 %, and each document's number of links."""
     return link_documents(read(spark, data_dir, "documents"), size=4, num=85, den=100)

@@ -47,15 +47,32 @@ def test_links_equal_all_pairs(docs, size, num, den):
     for doc, text in _by_id(docs).items():
         words = text.lower().split()
         sets[doc] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
-    root = {doc: doc for doc in sets}
+    root, links = {doc: doc for doc in sets}, collections.Counter()
     for a, b in itertools.combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
-        if common and den * common >= num * len(sets[a] | sets[b]) and root[a] != root[b]:
+        if common and den * common >= num * len(sets[a] | sets[b]):
+            links.update((a, b))
             low, high = sorted((root[a], root[b]))
             root = {doc: low if r == high else r for doc, r in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_jaccard.link_documents(docs, size, num, den).collect()}
-    assert got == {doc: (len(s), root[doc]) for doc, s in sets.items()}
-    assert len(set(root.values())) < len(root)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_jaccard.link_documents(docs, size, num, den).collect()}
+    assert got == {doc: (len(s), root[doc], links[doc]) for doc, s in sets.items()}
+    assert len(set(root.values())) < len(root) and max(links.values()) > 2
+
+
+def test_links_of_repeated_rows(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = [" ".join(words[:60 - i]) for i in range(3)]
+    rows = [(1, near[0]), (1, near[0]), (2, near[1]), (3, near[2]), (None, near[0]), (4, "alone")]
+    got = ngram_jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.component_id, r.n_links) for r in got), key=str) == [
+        (0, None, 0), (1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 0)]
+
+
+@pytest.mark.parametrize("tile", [100, 700])
+def test_links_across_tiles(docs, monkeypatch, tile):
+    whole = sorted(map(tuple, ngram_jaccard.link_documents(docs).collect()))
+    monkeypatch.setattr(ngram_jaccard, "TILE_SHINGLES", tile)
+    assert sorted(map(tuple, ngram_jaccard.link_documents(docs).collect())) == whole
 
 
 def test_repeats_equal_a_single_pass(docs):
