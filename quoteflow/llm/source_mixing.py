@@ -1,49 +1,58 @@
-"""Interleaving of sources at target weights, by proportionate-fair scheduling.
-
-A source with weight ``w`` should have had ``w * t`` of the first ``t`` slots. Its
-block number ``j`` is therefore released at slot ``floor(j / w)`` and due before
-slot ``ceil((j + 1) / w)``. Each slot takes, of the released blocks, the one that
-is due first. Then no source is ever a whole block ahead of its target or behind it.
-
-Weights are whole shares of a round, so the schedule repeats after one round. One
-round is planned; the blocks of every later round take the same places.
+"""Interleaving of sources at target weights, by splitting the slots in a tree.
+
+The sources are the leaves of a Huffman tree over their weights. The slots of a node
+are dealt to its two children in proportion to their weights, and each child has
+always had the nearest whole number to its share. So the slot of any block follows
+from its number and the path to its source alone, wherever in the mix it is, and
+nothing is planned slot by slot.
+
+A child is at most half a block off its share of its parent's slots, and what the
+parent is off counts only in proportion to the child's weight. Weights grow like
+Fibonacci numbers towards the root of a Huffman tree, so a source is never more
+than 1.7 blocks ahead of its target or behind it, after any number of slots.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import read, save
 
-# Slots of a round, about: the precision of the weights. A source has at least one slot.
-ROUND = 1000
+# Weights are whole parts of this, about as exact as the floating-point numbers they come from.
+_UNITS = 1 << 50
 # Parts in which the rows of one source are numbered side by side.
 _PARTS = 1024
 
-# One slot: the released source whose next block is due first takes it. ``taken`` counts the blocks of every source.
-_TAKE = """
-aggregate(sequence(0, total - 1),
-  named_struct('taken', transform(shares, s -> 0), 'order', cast(array() as array<int>)),
-  (state, slot) -> transform(array(array_min(filter(transform(shares, (s, i) -> named_struct(
-      'due', ceil((state.taken[i] + 1) * total / s), 'source', i, 'release', floor(state.taken[i] * total / s))),
-      b -> b.release <= slot and state.taken[b.source] < shares[b.source])).source),
-    next -> named_struct('taken', transform(state.taken, (n, i) -> n + if(i = next, 1, 0)), 'order', state.order || array(next)))[0],
-  state -> state.order)
+# The slot of a node's block, from its parent's point of view, up to the root. Of two
+# children with equal claims to a slot, the left one takes it.
+_SLOT = """
+aggregate(path, block, (k, step) ->
+  (cast(2 * k + 1 as decimal(20, 0)) * cast(step.parent as decimal(17, 0)) - if(step.left, 1, 0)) div cast(2 * step.own as decimal(17, 0)))
 """
 
 
-def plan_round(shares: DataFrame) -> DataFrame:
-    """``(source, share, total, turn, slot)``: where in a round each turn of a source comes.
-
-    ``shares`` has one row for each ``source`` with its whole ``share`` of the round.
-    """
-    all_in_one = shares.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("all")).select(
-        "all", F.col("all.share").alias("shares"), F.expr("cast(aggregate(all.share, 0L, (a, b) -> a + b) as int)").alias("total"))
-    slots = all_in_one.where("total > 0").select("all", "total", F.posexplode(F.expr(_TAKE)).alias("slot", "number"))
-    turns = Window.partitionBy("number").orderBy("slot")
-    return slots.select(F.col("all")[F.col("number")]["source"].alias("source"), F.col("all")[F.col("number")]["share"].alias("share"),
-                        "total", (F.row_number().over(turns) - 1).alias("turn"), "slot")
+def slot_paths(weights: dict[str, float]) -> list[tuple[str, int, int, list[tuple[int, int, bool]]]]:
+    """``(source, share, total, path)``: a step ``(own, parent, left)`` for each node from the source up to the root."""
+    every = sum(weights.values())
+    shares = {source: max(1, round(weight / every * _UNITS)) for source, weight in weights.items()}
+    nodes = [(share, number) for number, share in enumerate(shares.values())]
+    above: dict[int, tuple[int, tuple[int, int, bool]]] = {}
+    heapq.heapify(nodes)
+    for parent in range(len(shares), 2 * len(shares) - 1):
+        (small, right), (large, left) = heapq.heappop(nodes), heapq.heappop(nodes)
+        above[right], above[left] = (parent, (small, small + large, False)), (parent, (large, small + large, True))
+        heapq.heappush(nodes, (small + large, parent))
+    paths = []
+    for node, (source, share) in enumerate(shares.items()):
+        path = []
+        while node in above:
+            node, step = above[node]
+            path.append(step)
+        paths.append((source, share, sum(shares.values()), path))
+    return paths
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
@@ -64,36 +73,30 @@ def _number_rows(rows: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5, block_rows: int = 1) -> DataFrame:
     """``(doc_id, row, source, block, release, deadline, slot, position)`` for every row of ``docs`` (``doc_id``, ``source``).
 
-    ``weights`` gives sources their relative weights (others get the smallest of
+    ``weights`` gives sources their relative weights above 0 (others get the smallest of
     them); without it a source weighs the ``power`` of its number of rows, which
     lifts small sources. A block is ``block_rows`` rows of one source in an order
     that mixes them well and is the same in every run. ``position`` orders all
     rows. No row is dropped or repeated: when a source has run out, its slots stay
     empty and the others go on in their proportions. Rows without a source form a
-    source of their own. ``row`` tells repeated rows apart.
+    source of their own. ``row`` tells repeated rows apart. A source that is exactly on
+    target has its block between ``release`` and ``deadline``.
     """
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0")
     rows = save(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"),
         F.xxhash64("doc_id", F.lit("mix")).alias("hash")).withColumn("row", F.monotonically_increasing_id()), "sources")
-    sizes = rows.groupBy("source").agg(F.count("*").alias("n"))
-    if weights:
-        given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-        weight = F.coalesce(given[F.col("source")], F.lit(min(weights.values())))
-    else:
-        weight = F.pow("n", F.lit(power))
-    every = F.sum("weight").over(Window.partitionBy(F.lit(0)))  # one row for each source
-    shares = sizes.withColumn("weight", weight.cast("double")).select(
-        "source", F.greatest(F.lit(1), F.round(F.col("weight") / every * ROUND)).cast("int").alias("share"))
-    plan = save(plan_round(shares), "round")
+    sizes = {r.source: r.n for r in rows.groupBy("source").agg(F.count("*").alias("n")).orderBy("source").collect()}  # one row per source
+    targets = {source: weights.get(source, min(weights.values())) if weights else n ** power for source, n in sizes.items()}
+    paths = docs.sparkSession.createDataFrame(
+        slot_paths(targets), "source string, share long, total long, path array<struct<own: long, parent: long, left: boolean>>")
     blocks = _number_rows(rows).withColumn("block", F.expr(f"number div {int(block_rows)}"))
-    share = plan.select("source", "share", "total").distinct()
-    placed = blocks.join(share, "source").withColumn("turn", F.pmod("block", F.col("share").cast("long")).cast("int"))
-    placed = placed.join(plan.select("source", "turn", F.col("slot").alias("at")), ["source", "turn"])
-    slot = F.expr("block div share * total + at")
+    placed = blocks.join(F.broadcast(paths), "source").withColumn("slot", F.expr(_SLOT))
     return placed.select(
-        "doc_id", "row", "source", "block", F.expr("floor(block * total / share)").alias("release"),
-        F.expr("ceil((block + 1) * total / share)").alias("deadline"), slot.alias("slot"),
-        (slot * block_rows + F.pmod("number", F.lit(block_rows))).alias("position"))
+        "doc_id", "row", "source", "block", F.expr("cast(block as decimal(20, 0)) * cast(total as decimal(17, 0)) div cast(share as decimal(17, 0))").alias("release"),
+        F.expr("(cast(block + 1 as decimal(20, 0)) * cast(total as decimal(17, 0)) + share - 1) div cast(share as decimal(17, 0))").alias("deadline"), "slot",
+        (F.col("slot") * block_rows + F.pmod("number", F.lit(block_rows))).alias("position"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

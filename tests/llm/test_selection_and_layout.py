@@ -46,6 +46,17 @@ def test_no_source_is_a_block_off_its_target(spark):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_weights_stay_on_target(spark):
+    rng = random.Random(4)
+    weights = {"big": 1000.0} | {f"s{i}": rng.uniform(0.01, 2) for i in range(300)}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s in weights for _ in range(40))], "doc_id long, source string")
+    mixed = source_mixing.mix_sources(docs, weights).collect()
+    assert len({r.slot for r in mixed}) == len(mixed) == docs.count()
+    for r in mixed:
+        target = weights[r.source] / sum(weights.values())
+        assert abs(r.block - target * r.slot) < 1.7 and abs(r.block + 1 - target * (r.slot + 1)) < 1.7
+
+
 def test_packing(spark):
     rng = random.Random(3)
     texts = ["word " * n + "Ünïcode, it's 42!" for n in (rng.randrange(1, 1500) for _ in range(60))] + [None, "", "x " * 9000]
