@@ -31,17 +31,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_positions(docs: DataFrame) -> DataFrame:
+    """Add each document's ``position`` in the mix, which is the same whenever it is derived from these documents."""
+    places = source_mixing.mix_sources(docs).groupBy("doc_id").agg(F.min("position").alias("position"))
+    return docs.join(places, docs.doc_id.eqNullSafe(places.doc_id), "left").select(*(docs[c] for c in docs.columns), "position")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Order the documents so that sources follow each other at their target weights."""
-    places = source_mixing.mix_sources(docs).groupBy("doc_id").agg(F.min("position").alias("_position"))
-    placed = docs.join(places, docs.doc_id.eqNullSafe(places.doc_id), "left").select(
-        *(docs[c] for c in docs.columns), "_position")
-    return placed.orderBy("_position").select(docs.columns)
+    return _with_positions(docs).orderBy("position").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the tokenised documents into sequences."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    """Pack the tokenised documents into sequences that follow the mix of sources."""
+    return packing.pack_documents(_with_positions(docs.select("doc_id", "text", "source")), packing.default_tokenizer())
 
 
 STAGES = [

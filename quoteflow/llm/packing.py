@@ -11,6 +11,9 @@ smallest piece of a sequence makes way for two waiting pieces if these fill the
 gap more tightly (best-two-fit). A way to fill a sequence is used as often as the
 counts allow before the next one is sought, and every piece finds its place by its
 number among the pieces of its length.
+
+Documents can come with positions. Then pieces of one length are numbered in that
+order, and sequences follow each other by the positions of their first documents.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import read, save
+from quoteflow.operators.numbering import number_consecutively
 
 SEQUENCE = 4096
 END_OF_TEXT = 1
@@ -88,16 +92,16 @@ def _tokenise(path: str, sequence: int, end_id: int):
         encoder, part, numbers = _encoder(path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc, text, position in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("position").to_pylist()):
                 ids = encoder.encode(text.as_py() or "") + last
                 for piece, start in enumerate(range(0, len(ids), 4 * sequence)):
                     own = ids[start:start + 4 * sequence]
                     length = len(own) // 4
-                    rows.append((doc, piece, start // 4, length, zlib.crc32(own), part, numbers[length]))
+                    rows.append((doc, piece, start // 4, length, zlib.crc32(own), part, numbers[length], position))
                     numbers[length] += 1
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
-            names = ("doc_id", "piece", "start", "length", "ids_crc32", "part", "number")
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], names)
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+            names = ("doc_id", "piece", "start", "length", "ids_crc32", "part", "number", "position")
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 8, kinds)], names)
     return run
 
 
@@ -182,10 +186,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, en
     alone. Documents of more than ``sequence`` ids are cut into pieces. ``start``
     counts the document's ids before the piece, ``offset`` those before it in its
     sequence, where pieces leave no gaps. Repeated rows are packed as often as they come.
+    If ``docs`` has a column ``position``, sequences follow that order as far as lengths allow.
     """
-    pieces = save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    ordered = "position" in docs.columns
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       (F.col("position") if ordered else F.lit(None)).cast("long").alias("position"))
+    if ordered:  # tasks and the rows in them then come in this order, and pieces are numbered by both
+        docs = docs.orderBy("position", "doc_id")
+    pieces = save(docs.mapInArrow(
         _tokenise(tokenizer, sequence, end_id),
-        "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long"), "pieces")
+        "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long, position long"), "pieces")
     held = pieces.groupBy("length", "part").agg(F.count("*").alias("held"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     held = held.withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
@@ -205,7 +215,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, en
         return pd.DataFrame({"sequence_id": out[0], "offset": out[1]})
 
     placed = pieces.join(held.drop("held"), ["length", "part"]).withColumn("place", place("length", F.col("number") + F.col("before")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+    placed = placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset", "position")
+    if ordered:
+        placed = save(placed, "placed")
+        first = placed.where("offset = 0").select("position", "sequence_id", "piece")
+        turns = number_consecutively(first, ["position", "piece", "sequence_id"], 0, "turn").select("sequence_id", "turn")
+        placed = placed.join(turns, "sequence_id").withColumn("sequence_id", F.col("turn"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:

@@ -101,6 +101,15 @@ def test_vector_search(spark):
     assert len(found) == 15 and vector_search.top_products(table.limit(0), "true", 7).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    rows = [(i, "word " * 1000, "big" if i < 150 else "small") for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    mixed = source_mixing.mix_sources(docs).orderBy("position").collect()
+    assert [r.doc_id for r in packed] == [r.doc_id for r in mixed]
+    assert {r.sequence_id for r in packed} == set(range(45))
+
+
 def test_pipeline(spark):
     data = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     docs = spark.read.parquet(data + "/documents.parquet")
