@@ -27,8 +27,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word shingles."""
     classes = ngram_jaccard.link_documents(docs, size=5, num=4, den=5)
-    others = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = classes.where("component_id <> doc_id").select("doc_id", "text_id").distinct()
+    return docs.join(others, (docs.doc_id == others.doc_id) & (F.xxhash64(docs.text) == others.text_id), "left_anti")
 
 
 def _with_positions(docs: DataFrame) -> DataFrame:

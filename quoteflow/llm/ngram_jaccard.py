@@ -148,7 +148,8 @@ def _describe(size: int):
             for row, grams in _sets(batch, size):
                 counts[row], ids[row] = len(grams), _set_id(grams)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                [batch.column("doc_id"), batch.column("text_id"), pa.array(counts), pa.array(ids, pa.int64())],
+                ["doc_id", "text_id", "n_shingles", "set_id"])
     return run
 
 
@@ -248,20 +249,22 @@ def _tiles(sets: DataFrame, num: int, den: int) -> tuple[DataFrame, DataFrame]:
 
 
 def link_documents(docs: DataFrame, size: int = 5, num: int = 4, den: int = 5) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``(doc_id, text_id, n_shingles, component_id, n_links)`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Words are runs of characters other than white space, with A-Z as a-z; a text
     with fewer than ``size`` words has one shingle, all of it. Documents with a
     similarity of at least ``num / den`` (0.7 or more) are linked, and ``component_id`` is the
     smallest ``doc_id`` that links lead to, the document's own included. ``n_links``
-    counts the other rows that a row is linked with. A null or empty text has no
+    counts the other rows that a row is linked with, and ``text_id``, the xxhash64 of
+    the text, tells rows of one ``doc_id`` apart. A null or empty text has no
     shingles and no links; a row without ``doc_id`` has no links and a null
     component. Repeated rows are returned as often as they come.
     """
     if 10 * num < 7 * den or num > den:
         raise ValueError("the similarity must lie between 0.7 and 1")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = save(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_id long"), "sets")
+    members = save(docs.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+        _describe(size), "doc_id long, text_id long, n_shingles long, set_id long"), "sets")
     keys = docs.where("doc_id is not null").select("text").mapInArrow(_emit_keys(size, num, den), "key long, set_id long")
     met = keys.withColumn("low", F.min("set_id").over(Window.partitionBy("key"))).where("low <> set_id")
     groups = connected_components(met.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
@@ -285,11 +288,11 @@ def link_documents(docs: DataFrame, size: int = 5, num: int = 4, den: int = 5) -
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     least = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (members.join(roots.join(least, "root").select("set_id", "component_id", "n_links"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+            .select("doc_id", "text_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id"), F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0)))
                     .otherwise(0).alias("n_links")))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents whose 4-word shingles overlap by at least 85 %, and each document's number of links."""
-    return link_documents(read(spark, data_dir, "documents"), size=4, num=85, den=100)
+    return link_documents(read(spark, data_dir, "documents"), size=4, num=85, den=100).drop("text_id")

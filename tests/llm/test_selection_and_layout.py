@@ -101,6 +101,14 @@ def test_vector_search(spark):
     assert len(found) == 15 and vector_search.top_products(table.limit(0), "true", 7).count() == 0
 
 
+def test_near_copy_leaves_other_text_of_its_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[1:])), (2, "another text"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3]], key=str)
+
+
 def test_packed_sequences_follow_the_mix(spark):
     rows = [(i, "word " * 1000, "big" if i < 150 else "small") for i in range(180)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
