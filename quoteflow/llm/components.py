@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.tables import save
@@ -12,13 +12,17 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add the least ``b`` of every ``a``. It is aggregated and joined, so the edges of one node can be spread over tasks."""
+    return edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its least neighbour, then its smaller ones."""
-    low = F.min("b").over(Window.partitionBy("a"))
     both = edges.select(F.inline(F.expr("array(struct(a, b), struct(b as a, a as b))")))
-    large = both.withColumn("low", F.least("a", low)).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
     # the row of the least neighbour links the node itself, each other row its neighbour
-    return large.withColumn("low", low).select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
+    return _with_least(large).select(F.expr("if(b = low, a, b)").alias("a"), F.col("low").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,9 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Contracts the graph until nothing changes, and saves it after every second
     time. Contraction keeps the components and the number of edges, and how often
-    it is needed grows with the logarithm of a component's size. Rows are two
-    numbers, and a node's rows are streamed from a sort, so a node with very many
-    neighbours needs no memory.
+    it is needed grows with the logarithm of a component's size.
     """
     edges = save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "edges")

@@ -1,9 +1,10 @@
 """Selection of documents that read like good ones, by importance resampling.
 
 Two models give the probability of hashed word n-grams: one of documents known to
-be good, one of all documents. The mean log ratio of the two over a document's
-n-grams is its weight. Documents are drawn without replacement in proportion to
-their weights by adding Gumbel noise to the log weights and taking the k largest.
+be good, one of all documents. The ratio of the probabilities that the two give to
+all n-grams of a document is its weight. Documents are drawn without replacement
+in proportion to their weights by adding Gumbel noise to the log weights and
+taking the k largest.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ BUCKETS = 1 << 12
 FEATURES = 2 * BUCKETS + 1
 # Labelled documents that the model of good text is fitted on, at most.
 LABELLED = 50_000
-# Draws follow the weights to this power: the higher, the less chance decides.
-SHARPNESS = 2000.0
 _BINS = 4096
 
 
@@ -74,7 +73,7 @@ def _weight(ratios: np.ndarray):
     def weight(texts: pa.Array) -> pa.Array:
         out = []
         for piece in words.pieces(pa.RecordBatch.from_arrays([texts], ["text"])):
-            out += [float(ratios[f].mean()) if len(f) else 0.0 for f in _features(words.hash_words(piece.column("text"), True))]
+            out += [float(ratios[f].sum()) for f in _features(words.hash_words(piece.column("text"), True))]
         return pa.array(out, pa.float64())
     return weight
 
@@ -95,14 +94,20 @@ def kth_largest(values: DataFrame, k: int) -> float:
     return -math.inf if low is None else low
 
 
-def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """Rows of ``docs`` that are drawn, with ``log_weight`` and ``draw`` added.
+def gumbel_draws(weighed: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``: the ``log_weight`` with Gumbel noise, which is the same in every run for a seed and a ``row``."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 0.5) / float(1 << 53)
+    return weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+
+
+def weigh_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """``(row, log_weight, draw, drawn)`` for every row of ``docs`` (``doc_id``, ``text``), which is kept in the struct ``row``.
 
     ``labels`` (``doc_id``, ``quality``) says of some documents whether they are
     good (1) or not (0). As many documents are drawn as are good by these labels,
-    at the upper end of what their number leaves open. Null and empty texts weigh
-    as much as average text. Without labels every row is drawn. Rows with the same
-    id and text are drawn together; null ids can be drawn but not labelled.
+    at the upper end of what their number leaves open. Null and empty texts have
+    the log weight 0. Without labels every row is drawn. Rows with the same id and
+    text are drawn together; null ids can be drawn but not labelled.
     """
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
@@ -112,13 +117,19 @@ def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFra
     share = min(1.0, share + 2 * math.sqrt(share * (1 - share) / n)) if n else 1.0
     ratios = log_ratios(docs, known.where("quality = 1"))
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    weighed = docs.withColumn("log_weight", _weight(ratios)("text"))
-    weighed = weighed.withColumn("draw", F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform)))
-    draws = save(weighed.select(F.col("draw").alias("value")), "draws")
-    return weighed.where(F.col("draw") >= kth_largest(draws, math.ceil(share * draws.count())))
+    weighed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"),
+                          _weight(ratios)("text").alias("log_weight"))
+    draws = save(gumbel_draws(weighed, seed).drop("key"), "draws")
+    least = kth_largest(draws.select(F.col("draw").alias("value")), math.ceil(share * draws.count()))
+    return draws.withColumn("drawn", F.col("draw") >= least)
+
+
+def select_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` that are drawn, with their columns as they were."""
+    return weigh_documents(docs, labels, seed).where("drawn").select("row.*")
 
 
 def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that are drawn, with their weights."""
-    return select_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels")).select("doc_id", "log_weight", "draw")
+    weighed = weigh_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return weighed.where("drawn").select("row.doc_id", "log_weight", "draw")

@@ -1,15 +1,14 @@
-"""Interleaving of sources at target weights, by splitting the slots in a tree.
-
-The sources are the leaves of a Huffman tree over their weights. The slots of a node
-are dealt to its two children in proportion to their weights, and each child has
-always had the nearest whole number to its share. So the slot of any block follows
-from its number and the path to its source alone, wherever in the mix it is, and
-nothing is planned slot by slot.
-
-A child is at most half a block off its share of its parent's slots, and what the
-parent is off counts only in proportion to the child's weight. Weights grow like
-Fibonacci numbers towards the root of a Huffman tree, so a source is never more
-than 1.7 blocks ahead of its target or behind it, after any number of slots.
+"""Interleaving of sources at target weights, earliest deadline first.
+
+Every source is cut into blocks. At its target weight, a source would have a block
+done after every so many slots; this gives the block the slots between which it has
+to come, its release and its deadline. In each slot, the released block with the
+earliest deadline is placed. As the weights add up to one block a slot, every block
+meets its deadline, so no source is ever a whole block ahead of its target or behind
+it, while all have blocks left.
+
+Only blocks are planned one after the other, and their number is bounded. Rows find
+their place from the plan by their number within their source.
 """
 
 from __future__ import annotations
@@ -25,34 +24,35 @@ from quoteflow.llm.tables import read, save
 _UNITS = 1 << 50
 # Parts in which the rows of one source are numbered side by side.
 _PARTS = 1024
+# Blocks that are planned for, at most, beside one for each source. Blocks hold one row until there are more rows than this.
+MOST_BLOCKS = 1 << 20
 
-# The slot of a node's block, from its parent's point of view, up to the root. Of two
-# children with equal claims to a slot, the left one takes it.
-_SLOT = """
-aggregate(path, block, (k, step) ->
-  (cast(2 * k + 1 as decimal(20, 0)) * cast(step.parent as decimal(17, 0)) - if(step.left, 1, 0)) div cast(2 * step.own as decimal(17, 0)))
-"""
 
+def plan_blocks(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, tuple[int, list[int]]]:
+    """``(share, slots)`` for each source, the slots of its blocks in their order; shares add up to ``_UNITS`` nearly.
 
-def slot_paths(weights: dict[str, float]) -> list[tuple[str, int, int, list[tuple[int, int, bool]]]]:
-    """``(source, share, total, path)``: a step ``(own, parent, left)`` for each node from the source up to the root."""
+    When a source has run out, its slots stay empty and the others go on.
+    """
     every = sum(weights.values())
     shares = {source: max(1, round(weight / every * _UNITS)) for source, weight in weights.items()}
-    nodes = [(share, number) for number, share in enumerate(shares.values())]
-    above: dict[int, tuple[int, tuple[int, int, bool]]] = {}
-    heapq.heapify(nodes)
-    for parent in range(len(shares), 2 * len(shares) - 1):
-        (small, right), (large, left) = heapq.heappop(nodes), heapq.heappop(nodes)
-        above[right], above[left] = (parent, (small, small + large, False)), (parent, (large, small + large, True))
-        heapq.heappush(nodes, (small + large, parent))
-    paths = []
-    for node, (source, share) in enumerate(shares.items()):
-        path = []
-        while node in above:
-            node, step = above[node]
-            path.append(step)
-        paths.append((source, share, sum(shares.values()), path))
-    return paths
+    total = sum(shares.values())
+    waiting = [(0, source, 0) for source in shares if blocks[source]]  # by release
+    heapq.heapify(waiting)
+    ready: list[tuple[int, str, int]] = []  # by deadline
+    slots: dict[str, list[int]] = {source: [] for source in shares}
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[source]), source, block))
+        _, source, block = heapq.heappop(ready)
+        slots[source].append(slot)
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // shares[source], source, block + 1))
+        slot += 1
+    return {source: (share, slots[source]) for source, share in shares.items()}
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
@@ -70,17 +70,17 @@ def _number_rows(rows: DataFrame) -> DataFrame:
         "number", F.col("number") + F.col("before"))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5, block_rows: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5,
+                block_rows: int | None = None) -> DataFrame:
     """``(doc_id, row, source, block, release, deadline, slot, position)`` for every row of ``docs`` (``doc_id``, ``source``).
 
     ``weights`` gives sources their relative weights above 0 (others get the smallest of
     them); without it a source weighs the ``power`` of its number of rows, which
     lifts small sources. A block is ``block_rows`` rows of one source in an order
-    that mixes them well and is the same in every run. ``position`` orders all
-    rows. No row is dropped or repeated: when a source has run out, its slots stay
-    empty and the others go on in their proportions. Rows without a source form a
-    source of their own. ``row`` tells repeated rows apart. A source that is exactly on
-    target has its block between ``release`` and ``deadline``.
+    that mixes them well and is the same in every run; by default as few as
+    ``MOST_BLOCKS`` allows. ``position`` orders all rows. No row is dropped or
+    repeated. Rows without a source form a source of their own. ``row`` tells
+    repeated rows apart. A block's slot is at least ``release`` and below ``deadline``.
     """
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be above 0")
@@ -89,14 +89,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
         F.xxhash64("doc_id", F.lit("mix")).alias("hash")).withColumn("row", F.monotonically_increasing_id()), "sources")
     sizes = {r.source: r.n for r in rows.groupBy("source").agg(F.count("*").alias("n")).orderBy("source").collect()}  # one row per source
     targets = {source: weights.get(source, min(weights.values())) if weights else n ** power for source, n in sizes.items()}
-    paths = docs.sparkSession.createDataFrame(
-        slot_paths(targets), "source string, share long, total long, path array<struct<own: long, parent: long, left: boolean>>")
-    blocks = _number_rows(rows).withColumn("block", F.expr(f"number div {int(block_rows)}"))
-    placed = blocks.join(F.broadcast(paths), "source").withColumn("slot", F.expr(_SLOT))
+    held = block_rows or max(1, -(-sum(sizes.values()) // MOST_BLOCKS))
+    plan = plan_blocks(targets, {source: -(-n // held) for source, n in sizes.items()})
+    total = sum(share for share, _ in plan.values())
+    slots = docs.sparkSession.createDataFrame(
+        [(source, share, own) for source, (share, own) in plan.items()], "source string, share long, slots array<long>")
+    placed = _number_rows(rows).withColumn("block", F.expr(f"number div {held}")).join(F.broadcast(slots), "source")
+    exact = f"as decimal(20, 0)) * cast({total} as decimal(17, 0))"
     return placed.select(
-        "doc_id", "row", "source", "block", F.expr("cast(block as decimal(20, 0)) * cast(total as decimal(17, 0)) div cast(share as decimal(17, 0))").alias("release"),
-        F.expr("(cast(block + 1 as decimal(20, 0)) * cast(total as decimal(17, 0)) + share - 1) div cast(share as decimal(17, 0))").alias("deadline"), "slot",
-        (F.col("slot") * block_rows + F.pmod("number", F.lit(block_rows))).alias("position"))
+        "doc_id", "row", "source", "block", F.expr(f"cast(block {exact} div cast(share as decimal(17, 0))").alias("release"),
+        F.expr(f"(cast(block + 1 {exact} + share - 1) div cast(share as decimal(17, 0))").alias("deadline"),
+        F.expr("slots[int(block)]").alias("slot"), F.expr(f"slots[int(block)] * {held} + number % {held}").alias("position"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Quality selection, source mixing, packing and vector search, on rows made up for the tests."""
 
 import collections
+import itertools
 import os
 import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quoteflow.llm import packing, quality_sampling, source_mixing, vector_search
@@ -28,33 +30,45 @@ def test_quality_odd_rows(spark):
     assert quality_sampling.select_quality(docs.limit(0), labels).count() == 0
 
 
+def test_draws_follow_the_weights(spark):
+    """Over many seeds, each document is drawn as often as in draws one after the other, in proportion to the weights."""
+    weights, k, seeds = [5.0, 3.0, 1.0, 0.7, 0.3], 2, 4000
+    table = spark.createDataFrame([(s, i, float(np.log(w))) for s in range(seeds) for i, w in enumerate(weights)],
+                                  "seed long, key long, log_weight double")
+    drawn = collections.Counter()
+    rows = quality_sampling.gumbel_draws(table.withColumn("id", F.col("key")).withColumn("key", F.struct("seed", "key")), 0).collect()
+    for _, own in itertools.groupby(sorted(rows, key=lambda r: (r.seed, -r.draw)), key=lambda r: r.seed):
+        drawn.update(r.id for r in itertools.islice(own, k))
+    for i, w in enumerate(weights):
+        first = w / 10
+        second = sum(v / 10 * w / (10 - v) for j, v in enumerate(weights) if j != i)
+        assert abs(drawn[i] / seeds - first - second) < 0.03
+
+
 def test_no_source_is_a_block_off_its_target(spark):
-    sizes = {"big": 400, "mid": 90, "small": 7, None: 20}
-    rows = [(i, s, "x") for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    """Every block lies between its release and its deadline, and no source is off by a block while all have some left."""
+    rng = random.Random(4)
+    weights = {"big": 100.0} | {f"s{i}": rng.uniform(0.01, 2) for i in range(60)}
+    rows = [(i, s, "x") for i, s in enumerate(s for s in weights for _ in range(4000 if s == "big" else 40))]
     docs = spark.createDataFrame(rows + rows[:1], "doc_id long, source string, slot string")
-    mixed = source_mixing.mix_sources(docs).orderBy("position").collect()
+    mixed = sorted(source_mixing.mix_sources(docs, weights).collect(), key=lambda r: r.position)
     assert collections.Counter(r.doc_id for r in mixed) == collections.Counter(r[0] for r in rows + rows[:1])
     assert len({r.position for r in mixed}) == len(mixed) and all(r.release <= r.slot < r.deadline for r in mixed)
-    first = {r.source: r.deadline for r in mixed if r.block == 0}
-    last = min(max(r.slot for r in mixed if r.source == s) for s in first)
-    for source in first:
-        own = sorted((r.block, r.release, r.slot) for r in mixed if r.source == source)
-        weight = len(own) ** 0.5 / sum(n ** 0.5 for n in collections.Counter(r.source for r in mixed).values())
-        for done, (_, _, slot) in enumerate(own):
-            if slot <= last:  # 2 % of a slot's worth for rounding the weight
-                assert abs(done - weight * slot) < 1 + 0.002 * slot
-    assert source_mixing.mix_sources(docs.limit(0)).count() == 0
-
-
-def test_small_weights_stay_on_target(spark):
-    rng = random.Random(4)
-    weights = {"big": 1000.0} | {f"s{i}": rng.uniform(0.01, 2) for i in range(300)}
-    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s in weights for _ in range(40))], "doc_id long, source string")
-    mixed = source_mixing.mix_sources(docs, weights).collect()
-    assert len({r.slot for r in mixed}) == len(mixed) == docs.count()
-    for r in mixed:
-        target = weights[r.source] / sum(weights.values())
-        assert abs(r.block - target * r.slot) < 1.7 and abs(r.block + 1 - target * (r.slot + 1)) < 1.7
+    last = min(max(r.slot for r in mixed if r.source == s) for s in weights)
+    done = collections.Counter()
+    for slot, row in enumerate(mixed[:last]):
+        assert row.slot == slot
+        done[row.source] += 1
+        for source, weight in weights.items():
+            assert abs(done[source] - (slot + 1) * weight / sum(weights.values())) < 1
+    assert last > 1000 and source_mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_blocks_of_rows_and_no_source(spark):
+    docs = spark.createDataFrame([(i, None if i % 3 else "a") for i in range(100)], "doc_id long, source string")
+    mixed = source_mixing.mix_sources(docs, block_rows=8).orderBy("position").collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(100)) and len({r.position for r in mixed}) == 100
+    assert all(len({r.source for r in own}) == 1 for _, own in itertools.groupby(mixed, key=lambda r: r.slot))
 
 
 def test_packing(spark):

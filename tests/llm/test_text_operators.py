@@ -68,7 +68,24 @@ def test_links_of_repeated_rows(spark):
         (0, None, 0), (1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 0)]
 
 
-@pytest.mark.parametrize("tile", [100, 700])
+def test_links_in_a_crowd(spark):
+    """Hundreds of texts share their rarest shingles, some of them linked only in steps."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(90)]
+    texts = [" ".join(base[:rng.randrange(30, 91)] + rng.choices("xyz", k=rng.randrange(4))) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    sets = [frozenset(tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)) for t in texts]
+    links, root = collections.Counter(), list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            links.update((a, b))
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    got = {r.doc_id: (r.component_id, r.n_links) for r in ngram_jaccard.link_documents(table).collect()}
+    assert got == {i: (root[i], links[i]) for i in range(len(sets))}
+
+
+@pytest.mark.parametrize("tile", [5000, 20000])
 def test_links_across_tiles(docs, monkeypatch, tile):
     whole = sorted(map(tuple, ngram_jaccard.link_documents(docs).collect()))
     monkeypatch.setattr(ngram_jaccard, "TILE_SHINGLES", tile)
