@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from quoteflow.llm.tables import save
 
 LEAST_LETTERS, LEAST_COUNT = 5, 3
-_CLASSES = 6
+_CLASSES = 5
 # Words of a block, and of its neighbours, that one task compares.
 _BLOCK, _NEIGHBOURS = 2048, 16384
 _LETTERS = string.ascii_lowercase + "".join(map(chr, range(0xC0, 0x100)))
+# Pairs of words that are compared in one task, on average.
+_TASK_PAIRS = 20_000_000
 # Letters share counters beyond this many, which only lets more pairs pass.
-_COUNTERS = 96
+_COUNTERS = 32
 # What a letter of each class, and every letter, adds to the number of a cell. Sums may run over, which merges cells.
 _WEIGHTS, _LENGTH = [0, *(1 << 8 * i for i in range(_CLASSES - 1))], 1 << 40
 
@@ -75,10 +77,11 @@ def _compare(tile: pa.Table) -> pa.Table:
         (size_a, table_a, count_a), (size_b, table_b, count_b) = _letters(left["word"]), _letters(right["word"])
         inner = right["inner"].to_numpy(zero_copy_only=False)
         names_a, names_b = (np.array(t["word"].to_pylist(), object) for t in (left, right))
-        norm_a, norm_b = ((c * c).sum(axis=1) for c in (count_a, count_b))
+        # two columns more make the product the squared distance itself
+        norm_a, norm_b = (np.einsum("ij,ij->i", c, c)[:, None] for c in (count_a, count_b))
+        rows, columns = np.hstack([count_a, norm_a, np.ones_like(norm_a)]), np.hstack([-2 * count_b, np.ones_like(norm_b), norm_b]).T
         for low in range(0, len(size_a), 256):
-            distance = norm_a[low:low + 256, None] + norm_b - 2 * (count_a[low:low + 256] @ count_b.T)
-            a, b = np.nonzero(distance < 2.5)
+            a, b = np.divmod(np.flatnonzero(rows[low:low + 256] @ columns < 2.5), len(size_b))
             a += low
             likely = np.abs(size_a[a] - size_b[b]) <= 1
             a, b = a[likely], b[likely]
@@ -127,7 +130,10 @@ def near_words(counts: DataFrame) -> DataFrame:
     steps = [0] + [_LENGTH + weight for weight in _WEIGHTS] + [b - a for i, a in enumerate(_WEIGHTS) for b in _WEIGHTS[i + 1:]]
     beside = (cells.select(F.col("cell").alias("hub"), F.col("held").alias("hub_held"), F.explode(F.array(*map(F.lit, steps))).alias("step"))
               .select("hub", "hub_held", (F.col("hub") + F.col("step")).alias("cell")).join(cells, "cell"))
-    sizes = beside.groupBy("hub").agg(F.expr(f"ceil(max(hub_held) / {_BLOCK})").alias("rows"), F.expr(f"ceil(sum(held) / {_NEIGHBOURS})").alias("columns"))
+    sizes = save(beside.groupBy("hub").agg(
+        F.expr(f"ceil(max(hub_held) / {_BLOCK})").alias("rows"), F.expr(f"ceil(sum(held) / {_NEIGHBOURS})").alias("columns"),
+        (F.max("hub_held") * F.sum("held")).alias("pairs")), "blocks")
+    tasks = 1 + (sizes.agg(F.sum("pairs")).first()[0] or 0) // _TASK_PAIRS
     beside = beside.join(sizes, "hub").select("hub", "cell", "rows", "columns", (F.col("hub") == F.col("cell")).alias("inner"))
     sides = beside.withColumn("own", F.explode(F.when(F.col("inner"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
     part = "pmod(xxhash64(word), {})"
@@ -135,7 +141,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     placed = counts.join(sides, "cell")
     left = placed.where("own").withColumn("row", F.expr(part.format("rows"))).withColumn("column", F.expr(every.format("columns")))
     right = placed.where("not own").withColumn("column", F.expr(part.format("columns"))).withColumn("row", F.expr(every.format("rows")))
-    tiles = left.unionByName(right).select("hub", "row", "column", "word", "n", "own", "inner")
+    tiles = left.unionByName(right).select("hub", "row", "column", "word", "n", "own", "inner").repartition(tasks, "hub", "row", "column")
     found = tiles.groupBy("hub", "row", "column").applyInArrow(_compare, "word string, n_near long, near_n long, near string")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(
@@ -148,6 +154,7 @@ def group_variants(counts: DataFrame) -> DataFrame:
     A word's form is its most frequent near word if that is at least twice as
     frequent; ``root`` is the last word that forms lead to, or the word itself.
     """
+    counts = save(counts.select("word", "n"), "words")
     near = near_words(counts).withColumnRenamed("word", "known")
     found = save(counts.join(near, counts.word == near.known, "left").select(
         "word", F.expr("if(near_n >= 2 * n, near, null)").alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
