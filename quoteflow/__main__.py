@@ -16,11 +16,11 @@ from collections.abc import Callable
 
 
 def _queries() -> dict[str, Callable]:
-    from quoteflow.plans import orders, quotes, rules, vendor
+    from quoteflow.plans import orders, quotes, reports, rules, vendor
     from quoteflow.streaming import averages, ingest
     from quoteflow.streaming import orders as order_streams
     found: dict[str, Callable] = {}
-    for module in (quotes, vendor, rules, orders, order_streams, averages, ingest):
+    for module in (quotes, vendor, rules, orders, reports, order_streams, averages, ingest):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", None) == module.__name__

@@ -61,12 +61,11 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,
 
     ``averages`` has batch_id, symbol, avgBidPrice, avgAskPrice; ``rules`` has
     rule_number and the rule fields. The result has ``quote_symbol`` for the
-    average's symbol next to all rule columns and both averages. ``condition``
+    average's symbol next to all rule columns and the other columns of ``averages``. ``condition``
     is evaluated inside the join. With ``by_stored_at`` a rule applies to a
     batch only when it was stored before the batch's end.
     """
-    a = averages.select("batch_id", F.col("symbol").alias("quote_symbol"),
-                        "avgBidPrice", "avgAskPrice")
+    a = averages.withColumnRenamed("symbol", "quote_symbol")
     r = rule_match_keys(rules, match)
     cond = F.col("quote_symbol") == F.col(MATCH_KEY)
     if by_stored_at:

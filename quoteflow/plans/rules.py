@@ -82,12 +82,11 @@ def classify_submissions(requests: DataFrame) -> DataFrame:
     return s.withColumn("reason", reason)
 
 
-def stored_rules(accepted: DataFrame, after: DataFrame | int) -> DataFrame:
-    """Number accepted submissions after the current largest rule number, in
-    (received_at, request_id) order, and fill nulls as the request format
-    does ("" for text, 0 for numbers)."""
-    rules = unwrap(accepted).join(accepted.select("request_id", "received_at"), "request_id")
-    rules = rules.select(
+def filled_rules(accepted: DataFrame) -> DataFrame:
+    """Accepted submissions with nulls filled as the request format does ("" for text, 0 for numbers)."""
+    rules = accepted.select("request_id", "received_at", "tradeRule.*").withColumnsRenamed(
+        {"acctNumber": "accountNumber", "tradeType": "ruleType"})
+    return rules.select(
         "request_id", "received_at",
         F.coalesce("accountNumber", F.lit("")).alias("accountNumber"),
         F.coalesce("symbol", F.lit("")).alias("symbol"),
@@ -96,6 +95,12 @@ def stored_rules(accepted: DataFrame, after: DataFrame | int) -> DataFrame:
         F.coalesce("sellQuantity", F.lit(0).cast("bigint")).alias("sellQuantity"),
         F.coalesce("buyQuantity", F.lit(0).cast("bigint")).alias("buyQuantity"),
         F.coalesce("ruleType", F.lit(0)).alias("ruleType"))
+
+
+def stored_rules(accepted: DataFrame, after: DataFrame | int) -> DataFrame:
+    """Number accepted submissions after the current largest rule number, in
+    (received_at, request_id) order, and fill their nulls."""
+    rules = filled_rules(accepted)
     if isinstance(after, DataFrame):
         top = after.agg(F.coalesce(F.max("rule_number"), F.lit(0)).alias("m")).first()["m"]
     else:

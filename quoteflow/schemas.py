@@ -136,12 +136,31 @@ WATCHLIST = T.StructType([
     T.StructField("symbol", T.StringType()),
 ])
 
+STREAM_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("writer", T.LongType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("detail", T.StringType()),
+])
+
+ORDER_LOG = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("rule_number", T.LongType()),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "quote_messages": QUOTE_MESSAGES,
     "vendor_quotes": VENDOR_QUOTES,
     "rule_requests": RULE_REQUESTS,
     "rule_store": RULE_STORE,
     "watchlist": WATCHLIST,
+    "stream_log": STREAM_LOG,
+    "order_log": ORDER_LOG,
 }
 
 # Fields of a stored rule, in the order the rule list writes them.

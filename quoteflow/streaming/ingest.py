@@ -117,3 +117,55 @@ def rule_submit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{out}/_checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
     return stored_rules_of(read_rule_table(spark, f"{out}/rules"))
+
+
+# ---------------------------------------------------------------------------
+# Replies to rule submissions.
+
+ANSWER_SCHEMA = "request_id BIGINT, reply STRING, reason STRING, epoch_id BIGINT"
+
+
+def start_rule_reply_stream(requests: DataFrame, existing: DataFrame, out_dir: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Answer every rule submission as it lands: with its new rule number, or with the reason for rejecting it.
+
+    Accepted rules are appended under ``out_dir/rules``, answers under
+    ``out_dir/answers``. A request is answered once, however often it lands. Rules are
+    written before their answers, so no number is given out for a rule that isn't
+    stored. A micro-batch that is run again numbers its requests as before, since
+    only answers of earlier ones count, and replaces what it wrote.
+    """
+    first = int(existing.agg(F.coalesce(F.max("rule_number"), F.lit(0))).first()[0])
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        requests = classify_submissions(batch)
+        top = first
+        earlier = read_if_present(spark, f"{out_dir}/answers", ANSWER_SCHEMA)
+        if earlier is not None:
+            earlier = earlier.where(F.col("epoch_id") < epoch_id)
+            requests = requests.join(earlier.select("request_id"), "request_id", "left_anti")
+            top = max(top, earlier.agg(F.max(F.col("reply").cast("bigint"))).first()[0] or 0)
+        stored = stored_rules(requests.where("reason is null"), top)
+        _overwrite_epoch(rule_table_rows(stored), f"{out_dir}/rules", epoch_id)
+        replies = stored.select("request_id", F.col("ruleNumber").cast("string").alias("reply"), F.lit(None).cast("string").alias("reason"))
+        rejects = requests.where("reason is not null").select("request_id", F.lit(None).cast("string").alias("reply"), "reason")
+        _overwrite_epoch(replies.unionByName(rejects), f"{out_dir}/answers", epoch_id)
+    return (requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The answers given so far; none if no request has landed."""
+    found = read_if_present(spark, f"{out_dir}/answers", ANSWER_SCHEMA)
+    return (spark.createDataFrame([], ANSWER_SCHEMA) if found is None else found).drop("epoch_id")
+
+
+def rule_reply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the landed rule submissions and return the answers."""
+    from quoteflow.sources import tables
+    out = run_dir(spark, "rule-reply-stream")
+    q = start_rule_reply_stream(stream_table(spark, data_dir, "rule_requests"), tables.rule_store(spark, data_dir), out,
+                                f"{out}/_checkpoint", trigger={"availableNow": True})
+    q.awaitTermination()
+    return read_answers(spark, out)
