@@ -54,9 +54,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were."""
     groups = copy_groups(docs)
     keep = groups.where("kept").select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_digest"))
-    kept = docs.withColumn("_digest", _digest("text")).join(
-        keep, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_digest"]).select(docs.columns)
+    # rows travel in a struct, so that no column of theirs can clash with one added here
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _digest("text").alias("_digest"))
+    kept = rows.join(keep, F.col("doc_id").eqNullSafe(F.col("_keep_id")) & (F.col("_digest") == F.col("_keep_digest")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_digest"]).select("row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

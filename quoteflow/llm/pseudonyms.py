@@ -27,8 +27,9 @@ _PATTERNS = {
     "card": r"(?<![0-9])(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{13,19})(?![0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
-# Days that have a pseudonym: 65,536 from this one on.
-_FIRST_DAY = "date'1900-01-01'"
+# Days are numbered from this one on and permuted within blocks of 65,536. The last block ends with the year 9999.
+_FIRST_DAY = "date'0001-01-01'"
+_LAST_BLOCK = 55
 
 
 def _permute(symbols: str, ranges: str) -> str:
@@ -58,8 +59,13 @@ def _replacements() -> dict[str, str]:
     octets = "transform(split(m, '[.]'), x -> cast(x as int))"
     address = f"array_join({_permute(octets, 'array_repeat(256, 4)')}, '.')"
     day = f"datediff(try_to_date(m, 'yyyy-MM-dd'), {_FIRST_DAY})"
-    days = _permute(f"array(cast({day} div 256 as int), {day} % 256)", "array(256, 256)")
-    date = f"transform(array({days}), d -> cast(date_add({_FIRST_DAY}, cast(d[0] * 256 + d[1] as int)) as string))[0]"
+    def days(rows: int, columns: int) -> str:
+        place = f"{day} % 65536"
+        new = _permute(f"array(cast({place} div {columns} as int), {place} % {columns})", f"array({rows}, {columns})")
+        return (f"transform(array({new}), d -> cast(date_add({_FIRST_DAY}, "
+                f"cast({day} div 65536 * 65536 + d[0] * {columns} + d[1] as int)) as string))[0]")
+
+    date = f"if({day} div 65536 = {_LAST_BLOCK}, {days(49, 971)}, {days(256, 256)})"
     # all digits but the check digit are permuted, then the check digit that fits is looked for
     body = _permute_text("substr(m, 1, length(m) - 1)")
     card = (f"transform(array({body}), b -> filter(transform(sequence(0, 9), d -> concat(b, d)), "
@@ -70,7 +76,7 @@ def _replacements() -> dict[str, str]:
     return {
         "email": f"concat({_permute_text(name)}, substr(m, length({name}) + 1))",
         "address": f"if(exists({octets}, x -> x > 255), m, {address})",
-        "date": f"if({day} between 0 and 65535, {date}, m)",
+        "date": f"if({day} >= 0, {date}, m)",
         "card": f"if(luhn_check(regexp_replace(m, '[ -]', '')), {card}, m)",
         "phone": phone,
     }
@@ -86,13 +92,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     quoted = "'" + key.encode().hex() + "'"
     cases = " ".join(f"when m rlike r'^{_PATTERNS[kind]}$' then {sql}" for kind, sql in _replacements().items())
     found = F.regexp_extract_all("text", F.lit(every), F.lit(0))
-    parts = docs.withColumn("_found", found)
+    # rows travel in a struct, so that no column of theirs can clash with one added here
+    parts = docs.select(F.struct(*docs.columns).alias("row"), "text", found.alias("_found"))
     parts = parts.withColumn("_new", F.expr(f"transform(_found, m -> case {cases} else m end)".replace(":key", quoted)))
     between = F.split("text", every, -1)
     text = F.when(F.size("_found") > 0, F.array_join(F.flatten(F.zip_with(
         between, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")).otherwise(F.col("text"))
     count = F.expr("cast(coalesce(size(filter(_found, (m, i) -> m <> _new[i])), 0) as long)")
-    return parts.withColumn("text", text).withColumn("n_pseudonyms", count).select(*docs.columns, "n_pseudonyms")
+    return parts.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), count.alias("n_pseudonyms"))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,11 @@ def _look_up(length: int, window: int, before: int | None):
             if not found:
                 continue
             gram, doc, text, at = map(np.concatenate, zip(*found))
-            order = np.lexsort((at, doc, gram))
+            order = np.lexsort((text, at, doc, gram))
             gram, doc, text, at = (x[order] for x in (gram, doc, text, at))
+            # a repeated row has the same places, which aren't repeats
+            once = np.r_[True, np.any([x[1:] != x[:-1] for x in (gram, doc, text, at)], axis=0)][:len(gram)]
+            gram, doc, text, at = (x[once] for x in (gram, doc, text, at))
             again = np.r_[False, gram[1:] == gram[:-1]]
             twice = again | np.r_[again[1:], False]
             apart = np.where(again, text | 1, 0)

@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BLOCK_ROWS = 256
 
 def _matrix(table: pa.Table) -> np.ndarray:
     values = table["vector"].combine_chunks()
+    if len(pc.unique(pc.list_value_length(values))) > 1:
+        raise ValueError("all vectors must have the same number of components")
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
 
 
@@ -51,9 +54,9 @@ def _search(k: int):
                         best = np.lexsort((ids[at], -scores))[:k]
                         at, scores = at[best], scores[best]
                         kth = scores[-1] if len(at) == k else -math.inf
-                out.append((np.full(len(at), query), ids[at], scores))
-        query, vec, score = map(np.concatenate, zip(*out)) if out else ([], [], [])
-        return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()),
+                out.append((np.full(len(at), own), np.full(len(at), query), ids[at], scores))
+        own, query, vec, score = map(np.concatenate, zip(*out)) if out else ([], [], [], [])
+        return pa.table({"query_row": pa.array(own, pa.int64()), "query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()),
                          "score": pa.array(np.asarray(score, np.int64))})
     return run
 
@@ -81,8 +84,8 @@ def top_products(vectors: DataFrame, queries: str, k: int) -> DataFrame:
     asked = asked.withColumn("group", place(groups)).withColumn("range", every(ranges))
     rows = rows.withColumn("range", place(ranges)).withColumn("group", every(groups))
     found = asked.groupBy("range", "group").cogroup(rows.groupBy("range", "group")).applyInArrow(
-        _search(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        _search(k), "query_row long, query_id long, vec_id long, score long")
+    best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -115,6 +115,14 @@ def test_vector_search(spark):
     assert len(found) == 15 and vector_search.top_products(table.limit(0), "true", 7).count() == 0
 
 
+def test_repeated_and_uneven_vectors(spark):
+    rows = [(1, [1.0, 2.0])] * 2 + [(i, [float(i), 1.0]) for i in range(2, 9)]
+    found = vector_search.top_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "vec_id = 1", 3).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 8), (1, 8), (2, 7), (2, 7), (3, 6), (3, 6)]
+    with pytest.raises(Exception, match="same number of components"):
+        vector_search.top_products(spark.createDataFrame([*rows, (9, [1.0])], "vec_id long, vector array<double>"), "true", 3).collect()
+
+
 def test_near_copy_leaves_other_text_of_its_id(spark):
     words = [f"w{i}" for i in range(60)]
     rows = [(1, " ".join(words)), (2, " ".join(words[1:])), (2, "another text"), (None, "no id")]

@@ -109,6 +109,21 @@ def test_repeats_equal_a_single_pass(docs):
     assert any(removed for _, removed, _ in want.values())
 
 
+def test_repeated_row_of_a_shared_passage(spark):
+    """The passage goes from the later document only."""
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = [(1, passage + " a"), (1, passage + " a"), (2, "b " + passage)]
+    got = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 25)]
+
+
+def test_added_columns_leave_others_alone(spark):
+    table = spark.createDataFrame([(1, "2020-01-01", 7, 8, 9)] * 2, "doc_id long, text string, _digest long, _found long, _new long")
+    assert [tuple(r) for r in exact_copies.drop_copies(table).collect()] == [(1, "2020-01-01", 7, 8, 9)]
+    new = pseudonyms.pseudonymise(table, "k").first()
+    assert tuple(new)[2:] == (7, 8, 9, 1) and new.text != "2020-01-01"
+
+
 def test_copy_groups(spark, docs):
     groups = collections.defaultdict(list)
     for doc, text in _by_id(docs).items():
@@ -150,7 +165,8 @@ def test_licenses(spark):
 
 def test_pseudonyms_keep_format_and_links(spark):
     # invented personal data
-    values = ["4111111111111111", "4111-1111-1111-1111", "+1 (212) 555-0100", "10.20.30.40", "jane.doe7@mail.example.com", "1984-02-29"]
+    values = ["4111111111111111", "4111-1111-1111-1111", "+1 (212) 555-0100", "10.20.30.40", "jane.doe7@mail.example.com", "1984-02-29",
+              "1899-05-05", "2199-01-01", "9999-12-31", "0001-01-01"]
     texts = [f"a {v}, b {v}." for v in values] + ["4111111111111112 300.1.2.3 2023-02-30 1234", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "it's a key").collect()}
@@ -159,7 +175,7 @@ def test_pseudonyms_keep_format_and_links(spark):
         assert found[1] == found[2] != value and got[i].n_pseudonyms == 2
         shape = lambda v: re.sub("[0-9]+" if "." in v and "@" not in v else "[0-9]", "0", re.sub("[a-z]", "a", v.split("@")[0]))
         assert shape(found[1]) == shape(value)
-    assert [got[i].text for i in (6, 7, 8)] == texts[6:]
+    assert [got[i].text for i in range(len(values), len(texts))] == texts[len(values):]
     other = pseudonyms.pseudonymise(docs, "another").where("doc_id = 0").first().text
     assert other != got[0].text
 
