@@ -131,6 +131,13 @@ def test_near_copy_leaves_other_text_of_its_id(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3]], key=str)
 
 
+def test_mix_keeps_a_column_named_position(spark):
+    rows = [(i, "w", "ab"[i % 2], -i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position long")
+    assert sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == rows
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 20
+
+
 def test_packed_sequences_follow_the_mix(spark):
     rows = [(i, "word " * 1000, "big" if i < 150 else "small") for i in range(180)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)

@@ -159,10 +159,23 @@ def test_licenses(spark):
     texts = ["Under the MIT License, or the GNU General Public\nLicense; mit license", f"x y {part} z", "the of and to software", None, ""]
     rows = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert sorted(map(tuple, rows[0].phrases)) == [(2, "mit"), (6, "gpl"), (10, "mit")]
-    assert [(s.label, s.start, s.end) for s in rows[1].notices] == [("mit", 2, 37)] and 0.5 < rows[1].notices[0].share < 1
+    size = len(licenses.split_words(licenses.NOTICES["mit"].encode()))
+    assert [tuple(s) for s in rows[1].notices] == [("mit", 2, 37, 35 / size)]
     assert all(not rows[i].phrases and not rows[i].notices for i in (2, 3, 4)) and rows[3].n_words == 0
 
 
+def test_every_part_of_a_notice_tells_its_licence(spark):
+    """Complete notices and each of their halves carry their own label and no other."""
+    parts = []
+    for label, notice in licenses.NOTICES.items():
+        own = notice.split()
+        parts += [(label, " ".join(part)) for part in (own, own[:len(own) // 2], own[len(own) // 2:]) if len(part) >= 12]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(parts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in licenses.scan_licenses(table, phrases={}).collect()}
+    assert {i: {s.label for s in r.notices} for i, r in rows.items()} == {i: {label} for i, (label, _) in enumerate(parts)}
+    assert all(rows[i].notices[0].share == 1 for i, (label, text) in enumerate(parts) if text == " ".join(licenses.NOTICES[label].split()))
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # invented personal data
     values = ["4111111111111111", "4111-1111-1111-1111", "+1 (212) 555-0100", "10.20.30.40", "jane.doe7@mail.example.com", "1984-02-29",
