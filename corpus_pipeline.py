@@ -7,7 +7,7 @@ last return documents with the columns that they came with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import exact_copies, ngram_jaccard, packing, quality_sampling, source_mixing
@@ -31,20 +31,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(others, (docs.doc_id == others.doc_id) & (F.xxhash64(docs.text) == others.text_id), "left_anti")
 
 
-def _with_positions(docs: DataFrame) -> DataFrame:
-    """Add each document's ``position`` in the mix, which is the same whenever it is derived from these documents."""
+def _with_positions(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """Each document with its position in the mix, which is the same whenever it is derived from these documents."""
     places = source_mixing.mix_sources(docs).groupBy("doc_id").agg(F.min("position").alias("position"))
-    return docs.join(places, docs.doc_id.eqNullSafe(places.doc_id), "left").select(*(docs[c] for c in docs.columns), "position")
+    return docs.join(places, docs.doc_id.eqNullSafe(places.doc_id), "left"), places.position
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Order the documents so that sources follow each other at their target weights."""
-    return _with_positions(docs).orderBy("position").select(docs.columns)
+    placed, position = _with_positions(docs)
+    return placed.orderBy(position).select(*(docs[c] for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the tokenised documents into sequences that follow the mix of sources."""
-    return packing.pack_documents(_with_positions(docs.select("doc_id", "text", "source")), packing.default_tokenizer())
+    placed, position = _with_positions(docs)
+    return packing.pack_documents(placed.select(docs.doc_id, docs.text, position), packing.default_tokenizer())
 
 
 STAGES = [
