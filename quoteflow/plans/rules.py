@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +99,9 @@ def filled_rules(accepted: DataFrame) -> DataFrame:
         F.coalesce("ruleType", F.lit(0)).alias("ruleType"))
 
 
-def stored_rules(accepted: DataFrame, after: DataFrame | int) -> DataFrame:
+def stored_rules(accepted: DataFrame, after: DataFrame | int, carry: Sequence[str] = ()) -> DataFrame:
     """Number accepted submissions after the current largest rule number, in
-    (received_at, request_id) order, and fill their nulls."""
+    (received_at, request_id) order, and fill their nulls. ``carry`` names columns to keep."""
     rules = filled_rules(accepted)
     if isinstance(after, DataFrame):
         top = after.agg(F.coalesce(F.max("rule_number"), F.lit(0)).alias("m")).first()["m"]
@@ -107,7 +109,7 @@ def stored_rules(accepted: DataFrame, after: DataFrame | int) -> DataFrame:
         top = after
     numbered = number_consecutively(rules, ["received_at", "request_id"], start=int(top) + 1,
                                     name="ruleNumber")
-    return numbered.select(*STORED_RULE_COLUMNS)
+    return numbered.select(*STORED_RULE_COLUMNS, *carry)
 
 
 def rule_table_rows(stored: DataFrame, stored_at=None) -> DataFrame:
@@ -141,12 +143,12 @@ def read_rule_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RULE_TABLE_SCHEMA).parquet(path)
 
 
-def stored_rules_of(table: DataFrame) -> DataFrame:
-    """Appended rule table rows read back in the submission shape."""
+def stored_rules_of(table: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Appended rule table rows read back in the submission shape. ``carry`` names columns to keep."""
     p = F.from_json("payload", "accountNumber STRING, symbol STRING, sellPrice DOUBLE, buyPrice DOUBLE, "
                                "sellQuantity BIGINT, buyQuantity BIGINT, ruleType INT")
-    t = table.select(F.col("rule_number").alias("ruleNumber"), "request_id", p.alias("r"))
-    return t.select("ruleNumber", "request_id", "r.*").select(*STORED_RULE_COLUMNS)
+    t = table.select(F.col("rule_number").alias("ruleNumber"), "request_id", p.alias("r"), *carry)
+    return t.select("ruleNumber", "request_id", "r.*", *carry).select(*STORED_RULE_COLUMNS, *carry)
 
 
 def rule_submit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ no rules.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,15 +77,14 @@ class ArrivalBatchWriter:
         return f"{self.out_dir}/output"
 
     def _staged(self, spark: SparkSession, touched: DataFrame) -> DataFrame | None:
-        """Staged rows of the arrival batches in ``touched``; only the folders of their hours are listed."""
+        """Staged rows of the arrival batches in ``touched``, in one read that lists only the folders of their hours."""
         hours = [r[0] for r in touched.select("batch_hour").distinct().collect()]
         low, high = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-        found = [f for h in hours if (f := read_if_present(
-            spark, f"{self.staged_path}/batch_hour={h}", STAGED_SCHEMA, basePath=self.staged_path)) is not None]
-        if not found:
+        folders = f"{self.staged_path}/batch_hour={{{','.join(map(str, hours))}}}"
+        rows = read_if_present(spark, folders, STAGED_SCHEMA, basePath=self.staged_path)
+        if rows is None:
             return None
-        rows = functools.reduce(DataFrame.unionByName, found).filter(F.col("batch_id").between(low, high))
-        return rows.join(touched.select("batch_id").distinct(), "batch_id", "left_semi")
+        return rows.filter(F.col("batch_id").between(low, high)).join(touched.select("batch_id").distinct(), "batch_id", "left_semi")
 
     def __call__(self, records: DataFrame, epoch_id: int) -> None:
         spark = records.sparkSession
