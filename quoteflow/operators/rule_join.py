@@ -3,15 +3,19 @@
 A rule matches an averaged quote symbol when the rule's symbol ends with it
 (case-sensitive, untrimmed): rule "Q:ABC" matches quote "ABC", and rule
 "ABC" also matches quote "BC". A plain ``endswith`` join condition plans as
-a nested-loop join over every (average, rule) pair. Instead each rule is
-exploded into all suffixes of its symbol (including the empty one), and the
-quote symbol is equi-joined to a suffix. That plans as a hash join. All
-suffixes of one string differ, so no (rule, symbol) pair repeats.
+a nested-loop join over every (average, rule) pair. Instead the match is
+found between symbols: each distinct rule symbol is exploded into all its
+suffixes (including the empty one) and equi-joined to the quote symbols. All
+suffixes of one string differ, so no pair repeats. The rules themselves are
+moved once, by their own symbol.
+
+A symbol may hold a large share of all rules. Its rules are dealt to parts of
+about ``RULES_PER_PART``, and its averages are copied to every part, so that
+many tasks share the symbol; a copy is tested against thousands of rules, which
+costs far more than making it.
 
 The firing test is part of the join condition, so non-firing pairs are
-discarded inside the join and never materialised. Spark and adaptive query
-execution choose the join strategy from the measured sizes; a hot symbol
-with many rules is split by the adaptive skew-join handling.
+discarded inside the join and never materialised.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ SUFFIX = "suffix"
 EXACT = "exact"
 
 MATCH_KEY = "_match_key"
+# Rules of one symbol that are tested in one task.
+RULES_PER_PART = 2_000
 
 
 def rule_match_keys(rules: DataFrame, match: str = SUFFIX) -> DataFrame:
@@ -55,8 +61,8 @@ def sell_fires() -> Column:
     return (F.col("tradeType") == SELL) & _usable(ask) & _usable(price) & (ask > price)
 
 
-def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,
-                condition: Column | None = None, by_stored_at: bool = False) -> DataFrame:
+def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, condition: Column | None = None,
+                by_stored_at: bool = False, rules_per_part: int = RULES_PER_PART) -> DataFrame:
     """Pair every average row (batch_id, symbol) with every rule it matches.
 
     ``averages`` has batch_id, symbol, avgBidPrice, avgAskPrice; ``rules`` has
@@ -65,14 +71,21 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,
     is evaluated inside the join. With ``by_stored_at`` a rule applies to a
     batch only when it was stored before the batch's end.
     """
-    a = averages.withColumnRenamed("symbol", "quote_symbol")
-    r = rule_match_keys(rules, match)
-    cond = F.col("quote_symbol") == F.col(MATCH_KEY)
+    symbols = rules.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / rules_per_part).alias("_parts"))
+    keys = rule_match_keys(symbols, match).select(
+        MATCH_KEY, F.col("symbol").alias("_symbol"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"))
+    a = averages.withColumnRenamed("symbol", "quote_symbol").join(keys, F.col("quote_symbol") == F.col(MATCH_KEY))
+    # At most one row for every rules_per_part rules.
+    split = F.broadcast(symbols.where("_parts > 1").select(F.col("symbol").alias("_split"), "_parts"))
+    part = F.coalesce(F.pmod(F.xxhash64(*rules.columns), F.col("_parts")), F.lit(0))
+    r = rules.join(split, F.col("symbol") == F.col("_split"), "left").withColumn("_rule_part", part)
+    cond = (F.col("_symbol") == F.col("symbol")) & (F.col("_part") == F.col("_rule_part"))
     if by_stored_at:
         cond = cond & (F.col("stored_at") < batch_end(F.col("batch_id")))
     if condition is not None:
         cond = cond & condition
-    return a.join(r, cond, "inner").drop(MATCH_KEY)
+    return a.join(r, cond).drop(MATCH_KEY, "_symbol", "_part", "_split", "_parts", "_rule_part")
 
 
 def fire_orders(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,

@@ -13,7 +13,7 @@ from quoteflow.functions.quotes import parse_quotes
 from quoteflow.functions.rules import BUY, SELL, classify_rules, parse_rules, side_label
 from quoteflow.functions.timefmt import MICROS_PER_SECOND, utc_date
 from quoteflow.operators.batches import batch_end, batch_start, running_totals_by_batch
-from quoteflow.operators.rule_join import buy_fires, fire_orders, match_rules, sell_fires
+from quoteflow.operators.rule_join import MATCH_KEY, buy_fires, fire_orders, match_rules, rule_match_keys, sell_fires
 from quoteflow.operators.windows import explode_windows
 from quoteflow.plans import pipeline as P
 from quoteflow.plans.rules import classify_submissions, filled_rules
@@ -125,28 +125,61 @@ def audit_orders(log: DataFrame, store: DataFrame, late_seconds: float = 5.0) ->
 def backtest(requests: DataFrame, averages: DataFrame) -> DataFrame:
     """How often every submitted BUY or SELL rule would have fired on the given averages, when and for how much.
 
-    Averages are first summed up per rule and batch, where several symbols can match.
+    A rule fires on the averages beyond its price. So the averages that a rule symbol
+    matches are sorted by price and summed up from the best one on, once for all rules
+    of the symbol; no rule is paired with its averages. ``averages`` has one row per
+    batch and symbol.
     """
     accepted = classify_submissions(requests).where("reason is null")
-    rules = filled_rules(accepted).withColumnRenamed("ruleType", "tradeType").where(F.col("tradeType").isin(BUY, SELL))
     is_buy = F.col("tradeType") == BUY
-    value = F.when(is_buy, F.col("avgBidPrice")).otherwise(F.col("avgAskPrice"))
-    value = F.when(~F.isnan(value), value)
-    met = match_rules(averages, rules.select("request_id", "symbol", "tradeType", "buyPrice", "sellPrice"))
-    batches = met.groupBy("request_id", "batch_id").agg(
-        F.count("*").alias("matched"), F.count_if(buy_fires() | sell_fires()).alias("orders"),
-        F.min(value).alias("least"), F.max(value).alias("greatest"))
-    fired = F.when(F.col("orders") > 0, F.col("batch_id"))
-    found = batches.groupBy("request_id").agg(
-        F.sum("matched").alias("matched"), F.sum("orders").alias("orders"), F.count(fired).alias("batches_fired"),
-        F.min(fired).alias("first_batch"), F.max(fired).alias("last_batch"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    # SELL prices are negated, so that every rule fires below its limit.
+    rules = (filled_rules(accepted).withColumnRenamed("ruleType", "tradeType").where(F.col("tradeType").isin(BUY, SELL))
+             .select("request_id", "symbol", "tradeType", F.when(is_buy, F.col("buyPrice")).otherwise(F.col("sellPrice")).alias("price"),
+                     F.when(is_buy, F.col("buyQuantity")).otherwise(F.col("sellQuantity")).alias("quantity"))
+             .withColumn("value", F.when(is_buy, F.col("price")).otherwise(0 - F.col("price"))))
+    keys = rule_match_keys(rules.select("symbol").distinct())
+    met = averages.withColumnRenamed("symbol", "quote_symbol").join(keys, F.col("quote_symbol") == F.col(MATCH_KEY))
+    values = met.select("symbol", "batch_id", F.inline(F.array(
+        F.struct(F.lit(BUY).alias("tradeType"), F.col("avgBidPrice").alias("value")),
+        F.struct(F.lit(SELL).alias("tradeType"), (0 - F.col("avgAskPrice")).alias("value")))))
+    values = values.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    side = ["symbol", "tradeType"]
+    matched = values.groupBy(side).agg(F.count("*").alias("matched"), F.min("value").alias("best"))
+
+    # A batch fires if its best average does. It has at most one average for every suffix of the symbol.
+    batches = values.where("value is not null").groupBy(*side, "batch_id").agg(F.array_sort(F.collect_list("value")).alias("values"))
+    best = F.when(F.col("rank") == 0, F.col("batch_id"))
+    points = batches.select(*side, "batch_id", F.posexplode("values").alias("rank", "value")).groupBy(*side, "value").agg(
+        F.count("*").alias("orders"), F.count(best).alias("batches_fired"), F.min(best).alias("first_batch"), F.max(best).alias("last_batch"))
+    found = _totals_below(points, rules.select(*side, "value").distinct(), side).join(matched, side, "left")
+
     counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("matched", "orders", "batches_fired")}
-    quantity = counts["orders"] * F.when(is_buy, F.col("buyQuantity")).otherwise(F.col("sellQuantity"))
-    price = F.when(is_buy, F.col("buyPrice")).otherwise(F.col("sellPrice"))
-    return rules.join(found, "request_id", "left").select(
+    quantity = counts["orders"] * F.col("quantity")
+    return rules.join(found, [*side, "value"], "left").select(
         "request_id", side_label(F.col("tradeType")).alias("side"), *(c.alias(n) for n, c in counts.items()), "first_batch", "last_batch",
-        quantity.alias("total_quantity"), (quantity * price).alias("notional"),
-        F.when(is_buy, F.col("least")).otherwise(F.col("greatest")).alias("best_average"))
+        quantity.alias("total_quantity"), (quantity * F.col("price")).alias("notional"),
+        F.when(is_buy, F.col("best")).otherwise(0 - F.col("best")).alias("best_average"))
+
+
+def _totals_below(points: DataFrame, limits: DataFrame, keys: list[str]) -> DataFrame:
+    """For every limit, the totals of its key's points with a smaller ``value``.
+
+    Running totals are taken within steps of about 2 % of the price, and across the
+    steps' totals, so that no task has to sort all points of a frequent symbol.
+    """
+    totals = {"orders": F.sum, "batches_fired": F.sum, "first_batch": F.min, "last_batch": F.max}
+    step = F.signum("value") * F.floor(F.log1p(F.abs("value")) * 50)
+    rows = points.withColumn("is_point", F.lit(True)).unionByName(limits.withColumn("is_point", F.lit(False)), allowMissingColumns=True)
+    rows = rows.withColumn("step", step.cast("long"))
+    earlier = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = rows.groupBy(*keys, "step").agg(*(f(c).alias(c) for c, f in totals.items())).select(
+        *keys, "step", *(f(c).over(earlier).alias(f"earlier_{c}") for c, f in totals.items()))
+    # A limit stands before the points of its own value.
+    within = Window.partitionBy(*keys, "step").orderBy("value", "is_point").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select(*keys, "step", "value", "is_point", *(f(c).over(within).alias(c) for c, f in totals.items()))
+    both = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.min: F.least, F.max: F.greatest}
+    return rows.where("not is_point").join(steps, [*keys, "step"]).select(
+        *keys, "value", *(both[f](F.col(c), F.col(f"earlier_{c}")).alias(c) for c, f in totals.items()))
 
 
 def unsound_quote_effects(events: DataFrame, rules: DataFrame, lateness_seconds: float = 5.0) -> DataFrame:

@@ -130,28 +130,32 @@ def start_rule_reply_stream(requests: DataFrame, existing: DataFrame, out_dir: s
     """Answer every rule submission as it lands: with its new rule number, or with the reason for rejecting it.
 
     Accepted rules are appended under ``out_dir/rules``, answers under
-    ``out_dir/answers``. A request is answered once, however often it lands. Rules are
-    written before their answers, so no number is given out for a rule that isn't
-    stored. A micro-batch that is run again numbers its requests as before, since
-    only answers of earlier ones count, and replaces what it wrote.
+    ``out_dir/answers``. A request is answered once, however often it lands: the query's
+    state holds the ids seen so far. Rules are written before their answers, so no number
+    is given out for a rule that isn't stored. Each micro-batch notes the last number it
+    gave out in one of two folders in turn; one that is run again finds its predecessor's
+    note, numbers its requests as before and replaces what it wrote.
     """
     first = int(existing.agg(F.coalesce(F.max("rule_number"), F.lit(0))).first()[0])
 
+    def note(epoch_id: int) -> str:
+        return f"{out_dir}/last_number/slot={epoch_id % 2}"
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        requests = classify_submissions(batch)
-        top = first
-        earlier = read_if_present(spark, f"{out_dir}/answers", ANSWER_SCHEMA)
-        if earlier is not None:
-            earlier = earlier.where(F.col("epoch_id") < epoch_id)
-            requests = requests.join(earlier.select("request_id"), "request_id", "left_anti")
-            top = max(top, earlier.agg(F.max(F.col("reply").cast("bigint"))).first()[0] or 0)
-        stored = stored_rules(requests.where("reason is null"), top)
-        _overwrite_epoch(rule_table_rows(stored), f"{out_dir}/rules", epoch_id)
-        replies = stored.select("request_id", F.col("ruleNumber").cast("string").alias("reply"), F.lit(None).cast("string").alias("reason"))
-        rejects = requests.where("reason is not null").select("request_id", F.lit(None).cast("string").alias("reply"), "reason")
-        _overwrite_epoch(replies.unionByName(rejects), f"{out_dir}/answers", epoch_id)
-    return (requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        top = spark.read.schema("last BIGINT").parquet(note(epoch_id - 1)).first().last if epoch_id else first
+        requests = classify_submissions(batch.persist())
+        try:
+            stored = stored_rules(requests.where("reason is null"), top)
+            _overwrite_epoch(rule_table_rows(stored), f"{out_dir}/rules", epoch_id)
+            replies = stored.select("request_id", F.col("ruleNumber").cast("string").alias("reply"), F.lit(None).cast("string").alias("reason"))
+            rejects = requests.where("reason is not null").select("request_id", F.lit(None).cast("string").alias("reply"), "reason")
+            _overwrite_epoch(replies.unionByName(rejects), f"{out_dir}/answers", epoch_id)
+            last = stored.agg(F.coalesce(F.max("ruleNumber"), F.lit(top)).alias("last"))
+            last.write.mode("overwrite").parquet(note(epoch_id))
+        finally:
+            batch.unpersist()
+    return (requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 

@@ -1,6 +1,7 @@
 """Reports on small hand-computed rows, all made up for the tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -71,6 +72,25 @@ def test_backtest(spark):
         (0, "BUY", 4, 2, 1, 2, 2, 10, 90.0, 7.0), (1, "SELL", 3, 1, 1, 2, 2, 3, 36.0, 20.0), (2, "BUY", 0, 0, 0, None, None, 0, 0.0, None)]
 
 
+def test_backtest_equals_testing_every_pair(spark):
+    """Made-up averages with many ties, nulls and several matching symbols, against all pairs."""
+    draw = random.Random(5)
+    prices = [None, float("nan"), 0.0, 0.5, 1.0, 7.25, 7.5, 8.0, 100.0, 103.0, 9e9]
+    averages = [(b, s, draw.choice(prices), draw.choice(prices)) for b in range(40) for s in ("A", "XA", "B") if draw.random() < 0.8]
+    rules = [(i, draw.choice(["A", "XA", "YXA", "B", "C"]), i % 2, draw.choice(prices[2:] + [-1.0]), draw.randint(-2, 5)) for i in range(80)]
+    want = []
+    for i, symbol, side, price, quantity in rules:
+        met = [(b, (bid, ask)[side]) for b, s, bid, ask in averages if symbol.endswith(s)]
+        real = [(b, v) for b, v in met if v is not None and v == v]
+        fired = [b for b, v in real if (v > price if side else v < price)]
+        best = (max if side else min)((v for _, v in real), default=None)
+        want.append((i, ("BUY", "SELL")[side], len(met), len(fired), len(set(fired)), min(fired, default=None), max(fired, default=None),
+                     len(fired) * quantity, len(fired) * quantity * price, best))
+    requests = [(i, at(i), "web", ("r", s, p, p, q, q, side)) for i, s, side, p, q in rules]
+    got = R.backtest(spark.createDataFrame(requests, RULE_REQUESTS), spark.createDataFrame(averages, AVERAGES))
+    assert _rows(got) == sorted(want, key=repr)
+
+
 def test_unsound_quotes(spark):
     rows = [(0, quote_json("A", 10, 11, 1), 2), (1, quote_json("A", 0, 11, 1), 2), (2, quote_json("C", 3, 4, 0), 8), (3, quote_json("D", 5, 6, 1), 2)]
     rules = rule_store(spark, [rule_json("R", "A", 0, 9, 0), rule_json("R", "C", 1, 0, 3), rule_json("R", "D", 0, 9, 0), rule_json("R", "A", 0, 4, 0)])
