@@ -56,7 +56,8 @@ class WordEncoder:
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def encode(self, text: str) -> bytes:
-        if "Σ" not in text and "<|" not in text:  # a letter with two small forms; special tokens, which have no capitals
+        # Σ has two small forms, İ becomes two characters, and special tokens have no capitals.
+        if not any(mark in text for mark in ("Σ", "İ", "<|")):
             text = text.lower()
         parts = _CHUNKS.findall(text)
         known = self.known
