@@ -21,7 +21,7 @@ _END = "_end_of_text"
 
 def variant_schema(names: Iterable[str]) -> str:
     """DDL of a struct holding each named field as a VARIANT, plus the mark that follows a text."""
-    return ", ".join([*(f"`{n}` VARIANT" for n in names), f"`{_END}` BOOLEAN"])
+    return ", ".join([*(f"`{n}` VARIANT" for n in names), f"`{_END}` BIGINT"])
 
 
 def read_object(text: Column, names: Iterable[str]) -> Column:
@@ -29,11 +29,13 @@ def read_object(text: Column, names: Iterable[str]) -> Column:
 
     The result is null unless the text is one complete JSON object: the parser
     would stop at the end of an object and ignore what follows, so the text is
-    read as the first element of an array whose second and last is a mark.
+    read as the first element of an array whose second and last is a mark, the
+    text's own hash, which no text can hold on purpose.
     """
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), f"ARRAY<STRUCT<{variant_schema(names)}>>",
+    mark = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark, F.lit("}]")), f"ARRAY<STRUCT<{variant_schema(names)}>>",
                        {"allowSingleQuotes": "false"})
-    return F.get(F.get(F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.get(b, F.lit(1))[_END]), F.lit(0)), F.lit(0))
+    return F.get(F.get(F.filter(F.array(both), lambda b: (F.size(b) == 2) & (F.get(b, F.lit(1))[_END] == mark)), F.lit(0)), F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:

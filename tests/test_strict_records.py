@@ -24,7 +24,7 @@ GOOD = '{"symbol":"A","bid":1}'
 @pytest.mark.parametrize("text, good", [
     (GOOD, True), ("{}", True), (f" {GOOD} ", True), ('{"bid":NaN}', True), ('{"symbol":"]} x"}', True),
     (GOOD + " junk", False), (GOOD + '{"a":1}', False), (GOOD + "," + GOOD, False), ("{'symbol':'A'}", False), (GOOD + "] x", False),
-    (f"{GOOD},{GOOD}] x", False), (GOOD[:-1], False), ("[]", False), ("null", False), ("", False), ("3", False), (None, False)])
+    (GOOD + ',{"_end_of_text":true}] x', False), (GOOD + ',{"_end_of_text":1}] x', False), (f"{GOOD},{GOOD}] x", False), (GOOD[:-1], False), ("[]", False), ("null", False), ("", False), ("3", False), (None, False)])
 def test_only_complete_objects_are_read(spark, text, good):
     row = spark.createDataFrame([(text,)], "text string").select(
         json_fields.is_json_object(json_fields.read_object(F.col("text"), ["symbol", "bid"]))).first()
