@@ -14,6 +14,10 @@ about ``RULES_PER_PART``, and its averages are copied to every part, so that
 many tasks share the symbol; a copy is tested against thousands of rules, which
 costs far more than making it.
 
+Pairs come rule by rule: a rule's rows, which differ only in their averages, stand
+together. Orders outnumber rules and averages by far, and rows that repeat a rule
+take next to no room when they are written, sorted or moved.
+
 The firing test is part of the join condition, so non-firing pairs are
 discarded inside the join and never materialised.
 """
@@ -85,7 +89,9 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, cond
         cond = cond & (F.col("stored_at") < batch_end(F.col("batch_id")))
     if condition is not None:
         cond = cond & condition
-    return a.join(r, cond).drop(MATCH_KEY, "_symbol", "_part", "_split", "_parts", "_rule_part")
+    columns = [c for c in a.columns if c not in (MATCH_KEY, "_symbol", "_part")] + rules.columns
+    # A merge join keeps the order of its left side.
+    return r.join(a.hint("merge"), cond).select(*columns)
 
 
 def fire_orders(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,

@@ -7,13 +7,14 @@ handled in ``foreachBatch``:
 1. The records are parsed and classified; copies within the micro-batch and
    records already staged by earlier micro-batches (same key, same arrival
    batch) are removed.
-2. The rest are staged under ``staged/batch_hour=<h>/batch_id=<b>/epoch_id=<id>``,
+2. The rest are staged under ``staged/batch_span=<s>/epoch_id=<id>``,
    overwriting that epoch's folders, together with rejected records under
-   ``quote_rejects/epoch_id=<id>``. Only the hours that a micro-batch touches
-   are ever listed, so its cost does not grow with the stream's history.
+   ``quote_rejects/epoch_id=<id>``. A span is ten minutes of arrival batches:
+   only the spans that a micro-batch touches are ever read, so its cost does not
+   grow with the stream's history, and one that catches up on many batches
+   doesn't write a file for each.
 3. If the micro-batch brought new valid quotes, every arrival batch it
-   touched is recomputed from all its staged quotes and its output
-   partition is overwritten (dynamic partition overwrite).
+   touched is recomputed from all its staged quotes and replaced in the output.
 
 A micro-batch that fails part way is replayed by Spark with the same
 records after a restart; steps 2 and 3 then rewrite the same folders, so the
@@ -38,10 +39,10 @@ from quoteflow.storage import read_if_present
 
 STAGED_SCHEMA = ("topic STRING, topic_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, "
                  "msg_value STRING, reason STRING, symbol STRING, bid DOUBLE, ask DOUBLE, "
-                 "quoteTimeStamp TIMESTAMP, epoch_id BIGINT, batch_hour BIGINT, batch_id BIGINT")
+                 "quoteTimeStamp TIMESTAMP, batch_id BIGINT, batch_span BIGINT, epoch_id BIGINT")
 
 # Arrival batches of 5 seconds that share a folder of staged records.
-BATCHES_PER_HOUR = 720
+BATCHES_PER_SPAN = 120
 
 BatchOutput = Callable[[SparkSession, DataFrame], DataFrame]
 
@@ -52,7 +53,8 @@ class ArrivalBatchWriter:
     ``compute(spark, quotes)`` turns the staged valid quotes of the touched
     arrival batches (columns batch_id, symbol, bid, ask, quoteTimeStamp,
     arrival_ts and the record key) into output rows that carry ``batch_id``;
-    they replace those batches' partitions under ``out_dir/output``.
+    they replace those batches' rows under ``out_dir/output``
+    (read them with ``read_by_batch``).
     ``on_staged(epoch_id)``, when given, runs after staging and before the
     output is written (a monitoring hook).
     """
@@ -77,10 +79,10 @@ class ArrivalBatchWriter:
         return f"{self.out_dir}/output"
 
     def _staged(self, spark: SparkSession, touched: DataFrame) -> DataFrame | None:
-        """Staged rows of the arrival batches in ``touched``, in one read that lists only the folders of their hours."""
-        hours = [r[0] for r in touched.select("batch_hour").distinct().collect()]
+        """Staged rows of the arrival batches in ``touched``, in one read that lists only the folders of their spans."""
+        spans = [r[0] for r in touched.select("batch_span").distinct().collect()]
         low, high = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-        folders = f"{self.staged_path}/batch_hour={{{','.join(map(str, hours))}}}"
+        folders = f"{self.staged_path}/batch_span={{{','.join(map(str, spans))}}}"
         rows = read_if_present(spark, folders, STAGED_SCHEMA, basePath=self.staged_path)
         if rows is None:
             return None
@@ -95,16 +97,16 @@ class ArrivalBatchWriter:
             fresh.unpersist()
 
     def _process(self, spark: SparkSession, fresh: DataFrame, epoch_id: int) -> None:
-        fresh = fresh.withColumn("batch_hour", floor_div(F.col("batch_id"), BATCHES_PER_HOUR))
+        fresh = fresh.withColumn("batch_span", floor_div(F.col("batch_id"), BATCHES_PER_SPAN))
         if fresh.isEmpty():
             return
         earlier = self._staged(spark, fresh)
         if earlier is not None:
             seen = earlier.filter(F.col("epoch_id") < epoch_id).select(*RECORD_KEY, "batch_id")
             fresh = fresh.join(seen, [*RECORD_KEY, "batch_id"], "left_anti")
-        (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).hint("rebalance", F.col("batch_id"))
+        (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).hint("rebalance", F.col("batch_span"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_hour", "batch_id", "epoch_id").parquet(self.staged_path))
+         .partitionBy("batch_span", "epoch_id").parquet(self.staged_path))
         staged = self._staged(spark, fresh)
         if staged is None:
             return
@@ -113,10 +115,10 @@ class ArrivalBatchWriter:
          .select(*RECORD_KEY, "arrival_ts", "msg_value", "reason", "epoch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch_id").parquet(self.rejects_path))
-        touched = mine.filter(F.col("reason").isNull()).select("batch_hour", "batch_id")
+        touched = mine.filter(F.col("reason").isNull()).select("batch_span", "batch_id").distinct()
         if touched.isEmpty():
             return
         if self.on_staged is not None:
             self.on_staged(epoch_id)
         quotes = self._staged(spark, touched).filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
-        write_by_batch(self.compute(spark, quotes), self.output_path, touched)
+        write_by_batch(self.compute(spark, quotes), self.output_path, touched, epoch_id)

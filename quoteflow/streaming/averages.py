@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.quotes import parse_quotes
 from quoteflow.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS
 from quoteflow.plans import pipeline as P
+from quoteflow.plans.orders import read_by_batch
 from quoteflow.schemas import RECORD_KEY
 from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
 from quoteflow.storage import read_if_present, run_dir
@@ -35,11 +36,8 @@ def moving_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_moving_average_stream(stream_table(spark, data_dir, "quote_messages"), out,
                                     f"{out}/_checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
-    found = read_if_present(spark, f"{out}/output", AVERAGE_SINK_SCHEMA)
-    if found is None:
-        found = spark.createDataFrame([], AVERAGE_SINK_SCHEMA)
-    return (found
-            .filter(F.col("symbol").isNotNull()).select("batch_id", "symbol", "avgBidPrice", "avgAskPrice"))
+    found = read_by_batch(spark, f"{out}/output", AVERAGE_SINK_SCHEMA)
+    return found.select("batch_id", "symbol", "avgBidPrice", "avgAskPrice")
 
 
 WINDOW_SINK_SCHEMA = ("symbol STRING, start TIMESTAMP, end TIMESTAMP, avgBid DOUBLE, minBid DOUBLE, "

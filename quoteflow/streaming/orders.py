@@ -48,7 +48,7 @@ def start_order_stream(records: DataFrame, rule_paths: list[str], out_dir: str,
                        on_staged: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the order stream over a stream of quote topic records.
 
-    Orders land under ``out_dir/output`` partitioned by batch_id, rejected
+    Orders land under ``out_dir/output`` (see :func:`read_order_output`), rejected
     records under ``out_dir/quote_rejects``. ``trigger`` defaults to a
     5-second processing-time trigger.
     """
@@ -79,7 +79,7 @@ def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_time_writer(rule_paths: list[str], out_dir: str, topics: str = DEFAULT_TOPICS):
     """``foreachBatch`` function that analyses each micro-batch alone, with the
-    micro-batch id as batch_id, and overwrites that batch's partition."""
+    micro-batch id as batch_id, and replaces that batch's orders."""
     def write(records: DataFrame, epoch_id: int) -> None:
         spark = records.sparkSession
         events = P.quote_events(records, topics).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
@@ -87,7 +87,7 @@ def processing_time_writer(rule_paths: list[str], out_dir: str, topics: str = DE
             return
         rules = parse_rules(read_rules(spark, rule_paths))
         fired = P.orders(events, rules).withColumn("order_json", encode_order())
-        write_by_batch(fired, f"{out_dir}/output", events.select("batch_id"))
+        write_by_batch(fired, f"{out_dir}/output", events.select("batch_id"), epoch_id)
     return write
 
 
