@@ -51,10 +51,16 @@ def window_stats(quotes: DataFrame, keys: Sequence[str] = ("batch_id",),
     """Per key, symbol and window: mean, least, greatest and count of the
     non-null bids and asks. NaN ranks above every number (it makes the mean
     and maximum NaN, not the minimum)."""
-    keys = list(keys)
     w = explode_windows(quotes.select(*keys, "symbol", "bid", "ask", time_col),
                         time_col, length_seconds, slide_seconds)
-    stats = w.groupBy(*keys, "symbol", "start").agg(
+    return summarise_windows(w, keys, length_seconds)
+
+
+def summarise_windows(placed: DataFrame, keys: Sequence[str] = (),
+                      length_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The statistics of :func:`window_stats` over quotes that :func:`explode_windows` has placed."""
+    keys = list(keys)
+    stats = placed.groupBy(*keys, "symbol", "start").agg(
         F.avg("bid").alias("avgBid"), F.min("bid").alias("minBid"),
         F.max("bid").alias("maxBid"), F.count("bid").alias("bidCount"),
         F.avg("ask").alias("avgAsk"), F.min("ask").alias("minAsk"),

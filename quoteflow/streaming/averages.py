@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.functions.quotes import parse_quotes
-from quoteflow.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS
+from quoteflow.operators.batches import running_totals_by_batch
+from quoteflow.operators.windows import WINDOW_SECONDS, explode_windows, summarise_windows
 from quoteflow.plans import pipeline as P
 from quoteflow.plans.orders import read_by_batch
 from quoteflow.schemas import RECORD_KEY
-from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
-from quoteflow.storage import read_if_present, run_dir
+from quoteflow.sources.topics import DEFAULT_TOPICS
+from quoteflow.storage import run_dir
 from quoteflow.streaming.arrival_batches import ArrivalBatchWriter
 from quoteflow.streaming.sources import stream_table
 
@@ -45,54 +47,74 @@ WINDOW_SINK_SCHEMA = ("symbol STRING, start TIMESTAMP, end TIMESTAMP, avgBid DOU
                       "askCount BIGINT")
 
 
-def watermarked_window_stats(records: DataFrame, topics: str = DEFAULT_TOPICS,
-                             lateness: str = "5 seconds", length_seconds: int = WINDOW_SECONDS,
-                             slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """Sliding window statistics per symbol across micro-batches with allowed
-    lateness, for append mode: each window is emitted once, when the
-    watermark passes its end.
+OPEN_SCHEMA = ("topic STRING, topic_partition INT, msg_offset BIGINT, symbol STRING, bid DOUBLE, ask DOUBLE, "
+               "start TIMESTAMP")
+
+
+class WatermarkedWindows:
+    """The ``foreachBatch`` function that keeps sliding windows per symbol open until the watermark passes their end.
+
+    The watermark before an arrival batch is the greatest quote time of earlier
+    batches less the allowed lateness. A late quote still counts in those of its
+    windows that are open then; a watermark drops windows, not quotes. A micro-batch
+    may hold any number of whole arrival batches: each is judged by its own watermark.
 
-    One aggregation collects the distinct records of a window and symbol with
-    their prices, so a record delivered twice counts once. A late quote still
-    counts in those of its windows that are still open; a watermark drops
-    windows, not quotes.
+    Closed windows are appended to ``path``, each once. Quotes of open windows and the
+    greatest quote time are kept in ``state``, in two folders in turn: a micro-batch
+    reads its predecessor's and replaces the one before that. One that is run again
+    after a crash rewrites its own folders. A record delivered twice counts once.
     """
-    q = parse_quotes(select_topics(records, topics), keep=["symbol", "bid", "ask", "quoteTimeStamp"])
-    w = F.window("quoteTimeStamp", f"{length_seconds} seconds", f"{slide_seconds} seconds")
-    found = (q.withWatermark("quoteTimeStamp", lateness).groupBy(w.alias("window"), "symbol")
-             .agg(F.collect_set(F.struct(*RECORD_KEY, "bid", "ask")).alias("quotes")))
-    stats = []
-    for side in ("bid", "ask"):
-        prices = F.filter(F.col(f"quotes.{side}"), lambda p: p.isNotNull())
-        count = F.size(prices).cast("bigint")
-        total = F.aggregate(prices, F.lit(0.0), lambda a, b: a + b)
-        name = side.capitalize()
-        stats += [F.when(count > 0, total / count).alias(f"avg{name}"), F.array_min(prices).alias(f"min{name}"),
-                  F.array_max(prices).alias(f"max{name}"), count.alias(f"{side}Count")]
-    return found.select("symbol", F.col("window.start").alias("start"), F.col("window.end").alias("end"), *stats)
+
+    def __init__(self, path: str, state: str, topics: str = DEFAULT_TOPICS, lateness_seconds: int = 5):
+        self.path = path.rstrip("/")
+        self.state = state.rstrip("/")
+        self.topics = topics
+        self.lateness = F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+
+    def __call__(self, records: DataFrame, epoch_id: int) -> None:
+        spark = records.sparkSession
+        before, waiting = None, None
+        if epoch_id:
+            previous = f"{self.state}/slot={(epoch_id - 1) % 2}"
+            before = spark.read.schema("latest TIMESTAMP").parquet(f"{previous}/latest").first().latest
+            waiting = spark.read.schema(OPEN_SCHEMA).parquet(f"{previous}/open")
+        quotes = P.quote_events(records, self.topics).persist()
+        try:
+            self._advance(spark, quotes, before, waiting, epoch_id)
+        finally:
+            quotes.unpersist()
+
+    def _advance(self, spark: SparkSession, quotes: DataFrame, before: dt.datetime | None,
+                 waiting: DataFrame | None, epoch_id: int) -> None:
+        known = F.lit(before).cast("timestamp")
+        latest = quotes.agg(F.greatest(F.max("quoteTimeStamp"), known).alias("latest"))
+        newest = latest.first().latest
+        earlier = quotes.select((F.col("batch_id") + 1).alias("batch_id"), "quoteTimeStamp")
+        marks = running_totals_by_batch(quotes, earlier, value="quoteTimeStamp").select(
+            "batch_id", (F.greatest("max_value", known) - self.lateness).alias("watermark"))
+        length = F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")
+        end = F.col("start") + length
+        placed = explode_windows(quotes.join(marks, "batch_id")).where(F.col("watermark").isNull() | (end > F.col("watermark")))
+        placed = placed.select(*RECORD_KEY, "symbol", "bid", "ask", "start")
+        if waiting is not None:
+            placed = placed.unionByName(waiting).distinct()
+        closed = end <= F.lit(newest).cast("timestamp") - self.lateness
+        slot = f"{self.state}/slot={epoch_id % 2}"
+        placed.where(~F.coalesce(closed, F.lit(False))).write.mode("overwrite").parquet(f"{slot}/open")
+        latest.write.mode("overwrite").parquet(f"{slot}/latest")
+        summarise_windows(placed.where(closed)).write.mode("overwrite").parquet(f"{self.path}/epoch_id={epoch_id}")
 
 
 def start_watermarked_windows(records: DataFrame, path: str, checkpoint: str,
                               topics: str = DEFAULT_TOPICS, trigger: dict | None = None) -> StreamingQuery:
-    """Append closed windows to a Parquet table; window state lives in the checkpoint.
-
-    Queries that may chain stateful operators judge lateness by the watermark
-    before last. This one has a single one, and is started without that so that
-    quotes are judged by the current watermark.
-    """
-    conf, name = records.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = conf.get(name)
-    conf.set(name, "false")
-    try:
-        return (watermarked_window_stats(records, topics).writeStream.outputMode("append")
-                .format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
-    finally:
-        conf.set(name, before)
+    """Append closed windows to a Parquet table; window state lives in the checkpoint."""
+    writer = WatermarkedWindows(path, f"{checkpoint.rstrip('/')}/windows", topics)
+    return (records.writeStream.outputMode("append").foreachBatch(writer).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(WINDOW_SINK_SCHEMA).parquet(path)
+    return spark.read.schema(WINDOW_SINK_SCHEMA).parquet(path).drop("epoch_id")
 
 
 def watermarked_windows_of_table(spark: SparkSession, data_dir: str) -> DataFrame:

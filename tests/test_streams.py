@@ -186,3 +186,18 @@ def test_ingest_stream_restart_publishes_each_fetch_once(spark, scratch):
     run()
     got = sorted(r.msg_offset for r in spark.read.schema(PUBLISHED_SCHEMA).parquet(topic).collect())
     assert got == [1, 3]
+
+
+def test_watermarked_windows_do_not_depend_on_how_batches_are_delivered(spark, scratch):
+    # The batches of the example above, delivered in two pieces instead of five.
+    batches = [[(0, 10), (1, 30)], [(20, 40)], [(20, 60)], [(1, 999), (14, 70)], [(59, 1)]]
+    rows = [(10 * i + j, quote_json("AAPL", bid, bid + 1, second), 5 * i + 0.5)
+            for i, b in enumerate(batches) for j, (second, bid) in enumerate(b)]
+    landing = f"{scratch}/land"
+    os.makedirs(landing)
+    _land(records(spark, rows[:3]), landing, 0)
+    _land(records(spark, rows[3:]), landing, 1)
+    _run(start_watermarked_windows(_stream(spark, landing), f"{scratch}/w", f"{scratch}/ck", trigger={"availableNow": True}))
+    got = sorted((int(r.start.timestamp()) - EPOCH_T0, r.avgBid, r.bidCount) for r in read_windows(spark, f"{scratch}/w").collect())
+    assert got == [(-2, 10, 1), (-1, 20, 2), (0, 20, 2), (1, 30, 1), (13, 70, 1), (14, 70, 1),
+                   (18, 50, 2), (19, 50, 2), (20, 50, 2)]
