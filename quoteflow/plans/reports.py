@@ -20,6 +20,7 @@ from quoteflow.plans.rules import classify_submissions, filled_rules
 from quoteflow.schemas import ORDER_KEY, RECORD_KEY
 from quoteflow.sources import tables
 from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
+from quoteflow.storage import work_root
 
 
 def _price(x: str) -> Column:
@@ -211,6 +212,19 @@ def unsound_quote_effects(events: DataFrame, rules: DataFrame, lateness_seconds:
         F.when(is_buy, F.col("sound_bid")).otherwise(F.col("sound_ask")).alias("sound_average"))
 
 
+def two_sided(rules: DataFrame, averages: DataFrame) -> DataFrame:
+    """The rules of accounts that could buy and sell one quoted symbol: the account has a BUY
+    and a SELL rule with a quantity that both match it."""
+    quoted = averages.select(F.col("symbol").alias(MATCH_KEY)).distinct()
+    quantity = F.when(F.col("tradeType") == BUY, F.col("buyQuantity")).otherwise(F.col("sellQuantity"))
+    able = rules.where((quantity > 0) & (F.col("accountNumber") != ""))
+    owned = rule_match_keys(able.select("accountNumber", "symbol", "tradeType").distinct()).join(quoted, MATCH_KEY, "left_semi")
+    both = owned.groupBy("accountNumber", MATCH_KEY).agg(
+        F.min("tradeType").alias("least"), F.max("tradeType").alias("most")).where("least < most")
+    found = owned.join(both, ["accountNumber", MATCH_KEY], "left_semi").select("accountNumber", "symbol").distinct()
+    return able.join(found, ["accountNumber", "symbol"], "left_semi").select(rules.columns)
+
+
 def washed(orders: DataFrame) -> DataFrame:
     """What accounts buy and sell of the same quoted symbol in the same batch."""
     sides = {name: F.sum(F.when(F.col("orderType") == side, F.col("quantity"))) for name, side in (("buy_quantity", "BUY"), ("sell_quantity", "SELL"))}
@@ -299,7 +313,10 @@ def bad_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wash_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that buy and sell the same ticker in the same batch."""
-    return washed(fire_orders(P.moving_averages(_events(spark, data_dir)), _rules(spark, data_dir), by_stored_at=True))
+    # Most accounts have no rules on both sides of a ticker; their orders needn't be made and grouped.
+    work_root(spark)
+    averages = P.moving_averages(_events(spark, data_dir)).checkpoint(eager=True)
+    return washed(fire_orders(averages, two_sided(_rules(spark, data_dir), averages), by_stored_at=True))
 
 
 def firing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,11 @@ def test_every_submission_has_one_answer(spark, scratch):
                                 trigger={"availableNow": True}).awaitTermination()
     assert _rows(read_answers(spark, f"{scratch}/out")) == [
         (1, None, "no_rule"), (2, "8", None), (3, "9", None), (4, "10", None), (5, None, "bad_price")]
+
+
+def test_only_accounts_with_both_sides_of_a_ticker_can_wash(spark):
+    # A has both sides of ABC under two spellings, B one side, C two tickers, D sells nothing.
+    rules = [("A", "Q:ABC", 0, 5), ("A", "ABC", 1, 5), ("B", "ABC", 0, 5), ("C", "ABC", 0, 5), ("C", "XYZ", 1, 5), ("D", "ABC", 0, 5), ("D", "ABC", 1, 0)]
+    store = rule_store(spark, [rule_json(a, s, t, 9, 1, buy_qty=q, sell_qty=q) for a, s, t, q in rules])
+    averages = spark.createDataFrame([(B, "ABC", 5.0, 5.0), (B, "XYZ", 5.0, 5.0)], AVERAGES)
+    assert sorted(r.rule_number for r in R.two_sided(parse_rules(store), averages).collect()) == [1, 2]
