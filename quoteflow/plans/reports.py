@@ -243,14 +243,44 @@ def _fired(averages: DataFrame, rules: DataFrame, carry: dict[str, tuple[str, st
 
 
 def spells(averages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Unbroken spells in which a rule fired on a symbol, in all batches that had an average to test."""
-    before = Window.partitionBy("symbol").orderBy("batch_id")
-    tested = {f"{side}_test": F.count(F.when(~F.isnan(F.coalesce(f"avg{side}Price", F.lit(float("nan")))), 1)).over(before) for side in ("Bid", "Ask")}
-    orders = _fired(averages.withColumns(tested), rules, {"test": ("Bid_test", "Ask_test")})
-    own = Window.partitionBy("rule_number", "quote_symbol").orderBy("batch_id")
-    return orders.withColumn("spell", F.col("test") - F.row_number().over(own)).groupBy("rule_number", "quote_symbol", "spell").agg(
-        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"), F.min("orderType").alias("orderType"),
-        F.count("*").alias("orders"), (F.max("quantity") * (F.count("*") - 1)).alias("repeated_quantity")).drop("spell")
+    """Unbroken spells in which a rule fired on a symbol, in all batches that had an average to test.
+
+    An order begins a spell if the rule didn't fire on the average tested before it, and ends
+    one if it doesn't fire on the next. Only these orders leave the rule join; how many lie
+    between follows from the running numbers of the tested averages.
+    """
+    is_buy = F.col("tradeType") == BUY
+    around = {}
+    for side in ("Bid", "Ask"):
+        price = F.col(f"avg{side}Price")
+        around[f"{side}_tested"] = F.when(price.isNotNull() & ~F.isnan(price), F.struct(price.alias("price"), "batch_id"))
+    tested = averages.withColumns(around)
+    own = Window.partitionBy("symbol").orderBy("batch_id")
+    for side in ("Bid", "Ask"):
+        at = f"{side}_tested"
+        tested = tested.withColumns({
+            f"{side}_test": F.count(at).over(own),
+            f"{side}_before": F.last(at, ignorenulls=True).over(own.rowsBetween(Window.unboundedPreceding, -1)),
+            f"{side}_after": F.expr(f"lead({at}) ignore nulls over (partition by symbol order by batch_id)")})
+
+    def fires(which: str) -> Column:
+        bid, ask = F.col(f"Bid_{which}"), F.col(f"Ask_{which}")
+        price = F.when(is_buy, bid["price"] < F.col("buyPrice")).otherwise(ask["price"] > F.col("sellPrice"))
+        stored = F.col("stored_at") < batch_end(F.when(is_buy, bid["batch_id"]).otherwise(ask["batch_id"]))
+        return F.coalesce(price & stored, F.lit(False))
+
+    begins, ends = ~fires("before"), ~fires("after")
+    edges = match_rules(tested.drop("Bid_tested", "Ask_tested"), rules, by_stored_at=True,
+                        condition=(buy_fires() | sell_fires()) & (begins | ends))
+    edges = edges.select("rule_number", "quote_symbol", "batch_id", begins.alias("begins"), ends.alias("ends"), side_label(F.col("tradeType")).alias("orderType"),
+                         F.when(is_buy, F.col("buyQuantity")).otherwise(F.col("sellQuantity")).alias("quantity"),
+                         F.when(is_buy, F.col("Bid_test")).otherwise(F.col("Ask_test")).alias("test"))
+    following = Window.partitionBy("rule_number", "quote_symbol").orderBy("batch_id")
+    last = {f"last_{c}": F.when(F.col("ends"), F.col(c)).otherwise(F.lead(c).over(following)) for c in ("batch_id", "test")}
+    orders = F.col("last_test") - F.col("test") + 1
+    return edges.withColumns(last).where("begins").select(
+        "rule_number", "quote_symbol", F.col("batch_id").alias("first_batch"), F.col("last_batch_id").alias("last_batch"), "orderType",
+        orders.alias("orders"), (F.col("quantity") * (orders - 1)).alias("repeated_quantity"))
 
 
 def markout(averages: DataFrame, rules: DataFrame, minutes: tuple[int, ...] = (1, 5, 30)) -> DataFrame:
