@@ -53,16 +53,16 @@ def _usable(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
-def buy_fires() -> Column:
+def buy_fires(average: str = "avgBidPrice", trade_type: str = "tradeType") -> Column:
     """A BUY rule fires when the moving bid average is strictly below its buy price."""
-    bid, price = F.col("avgBidPrice"), F.col("buyPrice")
-    return (F.col("tradeType") == BUY) & _usable(bid) & _usable(price) & (bid < price)
+    bid, price = F.col(average), F.col("buyPrice")
+    return (F.col(trade_type) == BUY) & _usable(bid) & _usable(price) & (bid < price)
 
 
-def sell_fires() -> Column:
+def sell_fires(average: str = "avgAskPrice", trade_type: str = "tradeType") -> Column:
     """A SELL rule fires when the moving ask average is strictly above its sell price."""
-    ask, price = F.col("avgAskPrice"), F.col("sellPrice")
-    return (F.col("tradeType") == SELL) & _usable(ask) & _usable(price) & (ask > price)
+    ask, price = F.col(average), F.col("sellPrice")
+    return (F.col(trade_type) == SELL) & _usable(ask) & _usable(price) & (ask > price)
 
 
 def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, condition: Column | None = None,
@@ -95,13 +95,14 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, cond
 
 
 def fire_orders(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,
-                sides: tuple[str, ...] = ("BUY", "SELL"), by_stored_at: bool = False) -> DataFrame:
+                sides: tuple[str, ...] = ("BUY", "SELL"), by_stored_at: bool = False,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Orders that fire, one per batch, rule and matched quote symbol.
 
     Type-0 rules with avgBidPrice < buyPrice give BUY buyQuantity at
     buyPrice; type-1 rules with avgAskPrice > sellPrice give SELL
     sellQuantity at sellPrice. Equality, null and NaN fire nothing. The
-    order carries the rule's account and symbol, not the quote's.
+    order carries the rule's account and symbol, not the quote's, and the columns in ``carry``.
     """
     types = [t for side, t in (("BUY", BUY), ("SELL", SELL)) if side in sides]
     tests = [t for side, t in (("BUY", buy_fires()), ("SELL", sell_fires())) if side in sides]
@@ -113,5 +114,5 @@ def fire_orders(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,
         "batch_id", "rule_number", "quote_symbol", "accountNumber", "symbol",
         F.when(is_buy, F.col("buyQuantity")).otherwise(F.col("sellQuantity")).alias("quantity"),
         F.when(is_buy, F.col("buyPrice")).otherwise(F.col("sellPrice")).alias("price"),
-        F.when(is_buy, F.lit("BUY")).otherwise(F.lit("SELL")).alias("orderType"),
+        F.when(is_buy, F.lit("BUY")).otherwise(F.lit("SELL")).alias("orderType"), *carry,
     )

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from builders import EPOCH_T0, quote_json, records, rule_json, rule_store
-from quoteflow.plans.orders import read_orders, run_order_replay
+from quoteflow.functions.rules import parse_rules
+from quoteflow.plans.orders import fire_counts, read_orders, run_order_replay
 
 BATCHES, RULES = 40, 100
 
@@ -36,3 +37,11 @@ def test_a_rerun_replaces_only_its_own_batches(spark, market, scratch):
     found = dict(read_orders(spark, paths["orders"]).groupBy("batch_id").count().collect())
     first = EPOCH_T0 // 5
     assert found == {first: 3} | {first + i: RULES for i in range(2, BATCHES)}
+
+
+def test_batches_of_a_rule_on_several_quoted_symbols_count_once(spark):
+    averages = spark.createDataFrame([(1, "ABC", 5.0, 5.0), (1, "BC", 5.0, 5.0), (2, "BC", 5.0, 5.0), (3, "XY", 5.0, 5.0), (4, "XY", 5.0, 5.0)],
+                                     "batch_id BIGINT, symbol STRING, avgBidPrice DOUBLE, avgAskPrice DOUBLE")
+    store = rule_store(spark, [rule_json("A", "ABC", 0, 9, 0), rule_json("A", "XY", 0, 9, 0), rule_json("A", "none", 0, 9, 0)])
+    found = sorted(tuple(r) for r in fire_counts(averages, parse_rules(store)).collect())
+    assert found == [(1, 3, 2, 1, 2, 15), (2, 2, 2, 3, 4, 10)]
