@@ -14,17 +14,19 @@ about ``RULES_PER_PART``, and its averages are copied to every part, so that
 many tasks share the symbol; a copy is tested against thousands of rules, which
 costs far more than making it.
 
-Pairs come rule by rule: a rule's rows, which differ only in their averages, stand
-together. Orders outnumber rules and averages by far, and rows that repeat a rule
-take next to no room when they are written, sorted or moved.
-
-The firing test is part of the join condition, so non-firing pairs are
-discarded inside the join and never materialised.
+Pairs outnumber rules and averages by far, so their order decides how much room they
+take when they are written. A symbol's averages are joined in runs of a few hundred
+batches: all rules of a part, in order of price, are tested on one run before the next.
+Rows that follow each other then repeat their rule, and the same batches come again
+with every rule, which column files and their compression store in next to no room.
+
+The firing test is applied as pairs are formed, so non-firing pairs are
+never written or moved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.rules import BUY, SELL
@@ -36,6 +38,8 @@ EXACT = "exact"
 MATCH_KEY = "_match_key"
 # Rules of one symbol that are tested in one task.
 RULES_PER_PART = 2_000
+# Averages of one symbol that a rule is tested on before the next rule's turn.
+AVERAGES_PER_RUN = 256
 
 
 def rule_match_keys(rules: DataFrame, match: str = SUFFIX) -> DataFrame:
@@ -72,26 +76,38 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, cond
     ``averages`` has batch_id, symbol, avgBidPrice, avgAskPrice; ``rules`` has
     rule_number and the rule fields. The result has ``quote_symbol`` for the
     average's symbol next to all rule columns and the other columns of ``averages``. ``condition``
-    is evaluated inside the join. With ``by_stored_at`` a rule applies to a
+    is tested as pairs are formed. With ``by_stored_at`` a rule applies to a
     batch only when it was stored before the batch's end.
     """
     symbols = rules.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / rules_per_part).alias("_parts"))
     keys = rule_match_keys(symbols, match).select(
         MATCH_KEY, F.col("symbol").alias("_symbol"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"))
-    a = averages.withColumnRenamed("symbol", "quote_symbol").join(keys, F.col("quote_symbol") == F.col(MATCH_KEY))
+    tested = [c for c in averages.columns if c not in ("batch_id", "symbol")]
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("batch_id"))
+    runs = averages.withColumn("_run", F.floor((place - 1) / AVERAGES_PER_RUN)).groupBy("symbol", "_run").agg(
+        F.sort_array(F.collect_list(F.struct("batch_id", *tested))).alias("_averages"))
+    a = runs.withColumnRenamed("symbol", "quote_symbol").join(keys, F.col("quote_symbol") == F.col(MATCH_KEY))
     # At most one row for every rules_per_part rules.
     split = F.broadcast(symbols.where("_parts > 1").select(F.col("symbol").alias("_split"), "_parts"))
     part = F.coalesce(F.pmod(F.xxhash64(*rules.columns), F.col("_parts")), F.lit(0))
     r = rules.join(split, F.col("symbol") == F.col("_split"), "left").withColumn("_rule_part", part)
-    cond = (F.col("_symbol") == F.col("symbol")) & (F.col("_part") == F.col("_rule_part"))
+    # The few rows that are joined say little about the many that come out, so their partitions must not be merged by size.
+    tasks = int(rules.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_price = [c for c in ("tradeType", "buyPrice", "sellPrice") if c in rules.columns]
+    fields = by_price + [c for c in rules.columns if c not in (*by_price, "symbol")]
+    r = r.repartition(tasks, "symbol", "_rule_part").groupBy("symbol", "_rule_part").agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("_rules"))
+    a = a.repartition(tasks, "_symbol", "_part")
+    met = r.join(a, (F.col("_symbol") == F.col("symbol")) & (F.col("_part") == F.col("_rule_part")))
+    pairs = met.select("quote_symbol", "symbol", "_averages", F.explode("_rules").alias("_rule"))
+    pairs = pairs.select("quote_symbol", "symbol", "_rule", F.explode("_averages").alias("_average"))
+    origin = {"symbol": F.col("symbol")} | {c: F.col("_rule")[c] for c in fields}
+    pairs = pairs.select(*(F.col("quote_symbol") if c == "symbol" else F.col("_average")[c].alias(c) for c in averages.columns),
+                         *(origin[c].alias(c) for c in rules.columns))
     if by_stored_at:
-        cond = cond & (F.col("stored_at") < batch_end(F.col("batch_id")))
-    if condition is not None:
-        cond = cond & condition
-    columns = [c for c in a.columns if c not in (MATCH_KEY, "_symbol", "_part")] + rules.columns
-    # A merge join keeps the order of its left side.
-    return r.join(a.hint("merge"), cond).select(*columns)
+        pairs = pairs.where(F.col("stored_at") < batch_end(F.col("batch_id")))
+    return pairs if condition is None else pairs.where(condition)
 
 
 def fire_orders(averages: DataFrame, rules: DataFrame, match: str = SUFFIX,

@@ -8,6 +8,7 @@ import pytest
 
 from builders import EPOCH_T0, quote_json, records, rule_json, rule_store
 from quoteflow.functions.rules import parse_rules
+from quoteflow.operators.rule_join import match_rules
 from quoteflow.plans.orders import fire_counts, read_orders, run_order_replay
 
 BATCHES, RULES = 40, 100
@@ -29,6 +30,15 @@ def test_replayed_orders_take_little_room(spark, market, scratch):
     assert _bytes(paths["orders"]) < 20 * BATCHES * RULES
 
 
+def test_matched_pairs_take_little_room(spark, scratch):
+    # Made-up averages that all differ, so that only their repetition can be stored in little room.
+    averages = spark.range(2_000).selectExpr("id batch_id", "'ABC' symbol", "rand(1) avgBidPrice", "rand(2) avgAskPrice")
+    rules = spark.range(300).selectExpr("id rule_number", "'ABC' symbol")
+    match_rules(averages, rules).write.parquet(f"{scratch}/pairs")
+    assert spark.read.parquet(f"{scratch}/pairs").count() == 2_000 * 300
+    assert _bytes(f"{scratch}/pairs") < 2 * 2_000 * 300
+
+
 def test_a_rerun_replaces_only_its_own_batches(spark, market, scratch):
     quotes, rules = market
     run_order_replay(quotes, rules, scratch)
