@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.rules import BUY, SELL
 from quoteflow.operators.batches import batch_end
+from quoteflow.storage import work_root
 
 SUFFIX = "suffix"
 EXACT = "exact"
@@ -79,6 +80,10 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, cond
     is tested as pairs are formed. With ``by_stored_at`` a rule applies to a
     batch only when it was stored before the batch's end.
     """
+    # Rules are read several times below; they are parsed once.
+    spark = rules.sparkSession
+    work_root(spark)
+    rules = rules.checkpoint(eager=True)
     symbols = rules.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / rules_per_part).alias("_parts"))
     keys = rule_match_keys(symbols, match).select(
         MATCH_KEY, F.col("symbol").alias("_symbol"),
@@ -93,7 +98,8 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, cond
     part = F.coalesce(F.pmod(F.xxhash64(*rules.columns), F.col("_parts")), F.lit(0))
     r = rules.join(split, F.col("symbol") == F.col("_split"), "left").withColumn("_rule_part", part)
     # The few rows that are joined say little about the many that come out, so their partitions must not be merged by size.
-    tasks = int(rules.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A column file stores repeated values once only while few of them differ, so no task gets many more rules than a part has.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rules.count() // rules_per_part))
     by_price = [c for c in ("tradeType", "buyPrice", "sellPrice") if c in rules.columns]
     fields = by_price + [c for c in rules.columns if c not in (*by_price, "symbol")]
     r = r.repartition(tasks, "symbol", "_rule_part").groupBy("symbol", "_rule_part").agg(

@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import EPOCH_T0, quote_json, records, rule_json, rule_store
 from quoteflow.functions.rules import parse_rules
@@ -39,6 +40,13 @@ def test_matched_pairs_take_little_room(spark, scratch):
     assert _bytes(f"{scratch}/pairs") < 2 * 2_000 * 300
 
 
+def test_tasks_grow_with_the_rules(spark):
+    averages = spark.createDataFrame([(1, "ABC", 1.0, 2.0)], "batch_id BIGINT, symbol STRING, avgBidPrice DOUBLE, avgAskPrice DOUBLE")
+    rules = spark.range(600).selectExpr("id rule_number", "concat(id, 'ABC') symbol")
+    pairs = match_rules(averages, rules, rules_per_part=2)
+    assert pairs.select("rule_number", F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0] < 15
+
+
 def test_published_messages_are_read_file_by_file(spark, scratch):
     path = f"{scratch}/some messages"
     spark.range(40).selectExpr("string(id) key", "repeat(string(id), 50) value").repartition(40).write.parquet(path)
