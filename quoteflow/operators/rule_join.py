@@ -16,9 +16,10 @@ costs far more than making it.
 
 Pairs outnumber rules and averages by far, so their order decides how much room they
 take when they are written. A symbol's averages are joined in runs of a few hundred
-batches: all rules of a part, in order of price, are tested on one run before the next.
-Rows that follow each other then repeat their rule, and the same batches come again
-with every rule, which column files and their compression store in next to no room.
+batches, in order of price too: all rules of a part, in order of price, are tested on one
+run before the next. Rows that follow each other then repeat their rule, and the same
+batches come again with every rule, which column files and their compression store in next
+to no room.
 
 The firing test is applied as pairs are formed, so non-firing pairs are
 never written or moved.
@@ -91,7 +92,7 @@ def match_rules(averages: DataFrame, rules: DataFrame, match: str = SUFFIX, cond
     tested = [c for c in averages.columns if c not in ("batch_id", "symbol")]
     place = F.row_number().over(Window.partitionBy("symbol").orderBy("batch_id"))
     runs = averages.withColumn("_run", F.floor((place - 1) / AVERAGES_PER_RUN)).groupBy("symbol", "_run").agg(
-        F.sort_array(F.collect_list(F.struct("batch_id", *tested))).alias("_averages"))
+        F.sort_array(F.collect_list(F.struct(*tested, "batch_id"))).alias("_averages"))
     a = runs.withColumnRenamed("symbol", "quote_symbol").join(keys, F.col("quote_symbol") == F.col(MATCH_KEY))
     # At most one row for every rules_per_part rules.
     split = F.broadcast(symbols.where("_parts > 1").select(F.col("symbol").alias("_split"), "_parts"))

@@ -40,6 +40,13 @@ def test_matched_pairs_take_little_room(spark, scratch):
     assert _bytes(f"{scratch}/pairs") < 2 * 2_000 * 300
 
 
+def test_pairs_of_a_rule_follow_the_price(spark):
+    averages = spark.range(200).selectExpr("id batch_id", "'ABC' symbol", "double(id * 37 % 200) avgBidPrice", "1D avgAskPrice")
+    rules = spark.range(3).selectExpr("id rule_number", "'ABC' symbol")
+    found = match_rules(averages, rules).where("rule_number = 1").collect()
+    assert [r.avgBidPrice for r in found] == [float(i) for i in range(200)]
+
+
 def test_tasks_grow_with_the_rules(spark):
     averages = spark.createDataFrame([(1, "ABC", 1.0, 2.0)], "batch_id BIGINT, symbol STRING, avgBidPrice DOUBLE, avgAskPrice DOUBLE")
     rules = spark.range(600).selectExpr("id rule_number", "concat(id, 'ABC') symbol")
