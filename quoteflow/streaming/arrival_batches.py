@@ -80,8 +80,7 @@ class ArrivalBatchWriter:
 
     def _staged(self, spark: SparkSession, touched: DataFrame) -> DataFrame | None:
         """Staged rows of the arrival batches in ``touched``, in one read that lists only the folders of their spans."""
-        spans = [r[0] for r in touched.select("batch_span").distinct().collect()]
-        low, high = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
+        spans, low, high = touched.agg(F.collect_set("batch_span"), F.min("batch_id"), F.max("batch_id")).first()
         folders = f"{self.staged_path}/batch_span={{{','.join(map(str, spans))}}}"
         rows = read_if_present(spark, folders, STAGED_SCHEMA, basePath=self.staged_path)
         if rows is None:
@@ -100,14 +99,16 @@ class ArrivalBatchWriter:
         fresh = fresh.withColumn("batch_span", floor_div(F.col("batch_id"), BATCHES_PER_SPAN))
         if fresh.isEmpty():
             return
-        earlier = self._staged(spark, fresh)
+        arrived = fresh
+        earlier = self._staged(spark, arrived)
         if earlier is not None:
             seen = earlier.filter(F.col("epoch_id") < epoch_id).select(*RECORD_KEY, "batch_id")
             fresh = fresh.join(seen, [*RECORD_KEY, "batch_id"], "left_anti")
         (fresh.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).hint("rebalance", F.col("batch_span"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_span", "epoch_id").parquet(self.staged_path))
-        staged = self._staged(spark, fresh)
+        # Asking for the batches of all that arrived saves searching it for known records again.
+        staged = self._staged(spark, arrived)
         if staged is None:
             return
         mine = staged.filter(F.col("epoch_id") == epoch_id)
@@ -115,10 +116,13 @@ class ArrivalBatchWriter:
          .select(*RECORD_KEY, "arrival_ts", "msg_value", "reason", "epoch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch_id").parquet(self.rejects_path))
-        touched = mine.filter(F.col("reason").isNull()).select("batch_span", "batch_id").distinct()
-        if touched.isEmpty():
-            return
-        if self.on_staged is not None:
-            self.on_staged(epoch_id)
-        quotes = self._staged(spark, touched).filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
-        write_by_batch(self.compute(spark, quotes), self.output_path, touched, epoch_id)
+        touched = mine.filter(F.col("reason").isNull()).select("batch_span", "batch_id").distinct().persist()
+        try:
+            if touched.isEmpty():
+                return
+            if self.on_staged is not None:
+                self.on_staged(epoch_id)
+            quotes = self._staged(spark, touched).filter(F.col("reason").isNull() & (F.col("epoch_id") <= epoch_id))
+            write_by_batch(self.compute(spark, quotes), self.output_path, touched, epoch_id)
+        finally:
+            touched.unpersist()
