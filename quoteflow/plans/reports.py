@@ -20,7 +20,7 @@ from quoteflow.plans.rules import classify_submissions, filled_rules
 from quoteflow.schemas import ORDER_KEY, RECORD_KEY
 from quoteflow.sources import tables
 from quoteflow.sources.topics import DEFAULT_TOPICS, select_topics
-from quoteflow.storage import work_root
+from quoteflow.storage import run_dir, work_root
 
 
 def _price(x: str) -> Column:
@@ -128,9 +128,15 @@ def backtest(requests: DataFrame, averages: DataFrame) -> DataFrame:
 
     A rule fires on the averages beyond its price. So the averages that a rule symbol
     matches are sorted by price and summed up from the best one on, once for all rules
-    of the symbol; no rule is paired with its averages. ``averages`` has one row per
+    with the same matches; no rule is paired with its averages. ``averages`` has one row per
     batch and symbol.
     """
+    # They are read several times. Spark takes parsed quotes for far fewer bytes than they have and
+    # would send them whole to every task; it knows the size of files.
+    saved = run_dir(averages.sparkSession, "averages")
+    averages.write.parquet(saved)
+    averages = averages.sparkSession.read.schema(averages.schema).parquet(saved)
+
     accepted = classify_submissions(requests).where("reason is null")
     is_buy = F.col("tradeType") == BUY
     # SELL prices are negated, so that every rule fires below its limit.
@@ -138,49 +144,75 @@ def backtest(requests: DataFrame, averages: DataFrame) -> DataFrame:
              .select("request_id", "symbol", "tradeType", F.when(is_buy, F.col("buyPrice")).otherwise(F.col("sellPrice")).alias("price"),
                      F.when(is_buy, F.col("buyQuantity")).otherwise(F.col("sellQuantity")).alias("quantity"))
              .withColumn("value", F.when(is_buy, F.col("price")).otherwise(0 - F.col("price"))))
-    keys = rule_match_keys(rules.select("symbol").distinct())
-    met = averages.withColumnRenamed("symbol", "quote_symbol").join(keys, F.col("quote_symbol") == F.col(MATCH_KEY))
-    values = met.select("symbol", "batch_id", F.inline(F.array(
+    matches = longest_matches(rules.select("symbol").distinct(), averages)
+    rules = rules.join(matches, "symbol", "left")
+
+    side = ["longest", "tradeType"]
+    values = matched_averages(matches, averages).select("longest", "batch_id", F.inline(F.array(
         F.struct(F.lit(BUY).alias("tradeType"), F.col("avgBidPrice").alias("value")),
         F.struct(F.lit(SELL).alias("tradeType"), (0 - F.col("avgAskPrice")).alias("value")))))
-    values = values.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    side = ["symbol", "tradeType"]
-    matched = values.groupBy(side).agg(F.count("*").alias("matched"), F.min("value").alias("best"))
-
     # A batch fires if its best average does. It has at most one average for every suffix of the symbol.
-    batches = values.where("value is not null").groupBy(*side, "batch_id").agg(F.array_sort(F.collect_list("value")).alias("values"))
-    best = F.when(F.col("rank") == 0, F.col("batch_id"))
-    points = batches.select(*side, "batch_id", F.posexplode("values").alias("rank", "value")).groupBy(*side, "value").agg(
-        F.count("*").alias("orders"), F.count(best).alias("batches_fired"), F.min(best).alias("first_batch"), F.max(best).alias("last_batch"))
-    found = _totals_below(points, rules.select(*side, "value").distinct(), side).join(matched, side, "left")
+    rank = F.row_number().over(Window.partitionBy(*side, "batch_id").orderBy("value"))
+    points = values.where(F.col("value").isNotNull() & ~F.isnan("value")).select(*side, "value", F.when(rank == 1, F.col("batch_id")).alias("batch_id"))
+    found = _totals_below(points, rules.where("longest is not null").select(*side, "value").distinct(), side)
 
     counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("matched", "orders", "batches_fired")}
     quantity = counts["orders"] * F.col("quantity")
     return rules.join(found, [*side, "value"], "left").select(
         "request_id", side_label(F.col("tradeType")).alias("side"), *(c.alias(n) for n, c in counts.items()), "first_batch", "last_batch",
         quantity.alias("total_quantity"), (quantity * F.col("price")).alias("notional"),
-        F.when(is_buy, F.col("best")).otherwise(0 - F.col("best")).alias("best_average"))
+        F.when(is_buy, F.col("least_bid")).otherwise(F.col("greatest_ask")).alias("best_average"))
+
+
+def longest_matches(symbols: DataFrame, averages: DataFrame) -> DataFrame:
+    """For every rule symbol with a match: the longest quote symbol it ends with, and what all its matches hold.
+
+    A rule symbol's other matches are endings of the longest one too. So rule symbols
+    with the same longest match have all matches in common.
+    """
+    real = {c: F.when(~F.isnan(c), F.col(c)) for c in ("avgBidPrice", "avgAskPrice")}
+    quoted = averages.groupBy(F.col("symbol").alias(MATCH_KEY)).agg(
+        F.count("*").alias("matched"), F.min(real["avgBidPrice"]).alias("least_bid"), F.max(real["avgAskPrice"]).alias("greatest_ask"))
+    return rule_match_keys(symbols).join(quoted, MATCH_KEY).groupBy("symbol").agg(
+        F.max_by(MATCH_KEY, F.length(MATCH_KEY)).alias("longest"), F.sum("matched").alias("matched"),
+        F.min("least_bid").alias("least_bid"), F.max("greatest_ask").alias("greatest_ask"))
+
+
+def matched_averages(matches: DataFrame, averages: DataFrame) -> DataFrame:
+    """The averages that each ``longest`` match of :func:`longest_matches` ends with, however many rule symbols share it."""
+    keys = rule_match_keys(matches.select(F.col("longest").alias("symbol")).distinct()).withColumnRenamed("symbol", "longest")
+    # A few rows for every ticker, whatever the number of quotes and rules.
+    return averages.join(F.broadcast(keys), F.col("symbol") == F.col(MATCH_KEY)).drop("symbol", MATCH_KEY)
 
 
 def _totals_below(points: DataFrame, limits: DataFrame, keys: list[str]) -> DataFrame:
-    """For every limit, the totals of its key's points with a smaller ``value``.
+    """For every limit, its key's points with a smaller ``value``: their number, and the number, least and greatest of their batches.
 
     Running totals are taken within steps of about 2 % of the price, and across the
     steps' totals, so that no task has to sort all points of a frequent symbol.
+    A point without a batch counts only as an order.
     """
-    totals = {"orders": F.sum, "batches_fired": F.sum, "first_batch": F.min, "last_batch": F.max}
     step = F.signum("value") * F.floor(F.log1p(F.abs("value")) * 50)
     rows = points.withColumn("is_point", F.lit(True)).unionByName(limits.withColumn("is_point", F.lit(False)), allowMissingColumns=True)
     rows = rows.withColumn("step", step.cast("long"))
-    earlier = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = rows.groupBy(*keys, "step").agg(*(f(c).alias(c) for c, f in totals.items())).select(
-        *keys, "step", *(f(c).over(earlier).alias(f"earlier_{c}") for c, f in totals.items()))
     # A limit stands before the points of its own value.
-    within = Window.partitionBy(*keys, "step").orderBy("value", "is_point").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.select(*keys, "step", "value", "is_point", *(f(c).over(within).alias(c) for c, f in totals.items()))
-    both = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.min: F.least, F.max: F.greatest}
-    return rows.where("not is_point").join(steps, [*keys, "step"]).select(
-        *keys, "value", *(both[f](F.col(c), F.col(f"earlier_{c}")).alias(c) for c, f in totals.items()))
+    order = Window.partitionBy(*keys, "step").orderBy("value", "is_point")
+    within = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select(
+        *keys, "step", "value", "is_point", F.lead(F.lit(1)).over(order).isNull().alias("is_last"),
+        F.count(F.when(F.col("is_point"), 1)).over(within).alias("orders"), F.count("batch_id").over(within).alias("batches_fired"),
+        F.min("batch_id").over(within).alias("first_batch"), F.max("batch_id").over(within).alias("last_batch"))
+    # The last row of a step holds the step's totals. Only these rows and the limits go on.
+    rows = rows.where("is_last or not is_point")
+    earlier = Window.partitionBy(*keys).orderBy("step", "is_last").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(total, column: str) -> Column:
+        return total(F.when(F.col("is_last"), F.col(column))).over(earlier)
+
+    return rows.select(
+        *keys, "value", "is_point", *((F.col(c) + F.coalesce(before(F.sum, c), F.lit(0))).alias(c) for c in ("orders", "batches_fired")),
+        F.least("first_batch", before(F.min, "first_batch")).alias("first_batch"),
+        F.greatest("last_batch", before(F.max, "last_batch")).alias("last_batch")).where("not is_point").drop("is_point")
 
 
 def unsound_quote_effects(events: DataFrame, rules: DataFrame, lateness_seconds: float = 5.0) -> DataFrame:

@@ -91,6 +91,15 @@ def test_backtest_equals_testing_every_pair(spark):
     assert _rows(got) == sorted(want, key=repr)
 
 
+def test_backtest_reads_averages_once_for_all_rule_symbols_with_the_same_matches(spark):
+    averages = spark.createDataFrame([(b, s, 1.0 + b, 2.0) for b in range(50) for s in ("A", "XA", "B", "unmatched")], AVERAGES)
+    symbols = spark.createDataFrame([(f"{i}:{s}",) for i in range(30) for s in ("A", "XA", "B", "C")], "symbol STRING")
+    matches = R.longest_matches(symbols, averages)
+    assert {tuple(r) for r in matches.select("longest", "matched", "least_bid", "greatest_ask").collect()} == {
+        ("A", 50, 1.0, 2.0), ("XA", 100, 1.0, 2.0), ("B", 50, 1.0, 2.0)}
+    assert _rows(R.matched_averages(matches, averages).groupBy("longest").count()) == [("A", 50), ("B", 50), ("XA", 100)]
+
+
 def test_unsound_quotes(spark):
     rows = [(0, quote_json("A", 10, 11, 1), 2), (1, quote_json("A", 0, 11, 1), 2), (2, quote_json("C", 3, 4, 0), 8), (3, quote_json("D", 5, 6, 1), 2)]
     rules = rule_store(spark, [rule_json("R", "A", 0, 9, 0), rule_json("R", "C", 1, 0, 3), rule_json("R", "D", 0, 9, 0), rule_json("R", "A", 0, 4, 0)])
